@@ -8,12 +8,18 @@ k = 2000 the error stays below 0.05% of N whatever the key skew.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's task functions with the job, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: dict, k: int) -> dict:
     """Subtract the (k+1)-th largest counter from all and drop the non-positive."""

@@ -9,6 +9,8 @@ with the number of distinct keys.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,27 @@ from auditflow.sources.schemas import EVENT_SCHEMA
 
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Event files as a stream, read with the explicit nested schema."""
+    """Event files as a stream, read with the explicit nested schema.
+
+    ``path`` is a folder that receives new event files, or a single file (its
+    folder is then watched for that file name only).
+    """
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def stream_host_inventory(raw: DataFrame, account: str = "sa") -> DataFrame:
     rows = flatten_log(raw).where(account_is(account) & F.col("host").isNotNull())
     return rows.select("host", "index_name", "seq").dropDuplicates(["host"])
