@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditflow.sources.events import documents
+
 ORDER = ("index_name", "seq")
 
 
@@ -43,7 +45,12 @@ def first_index_of(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min("index_name").alias("index_name"))
 
 
-def first_index_rows(df: DataFrame, keys: Sequence[str] = ("host", "short_message"), first: DataFrame | None = None) -> DataFrame:
+def first_index_rows(
+    df: DataFrame,
+    keys: Sequence[str] = ("host", "short_message"),
+    first: DataFrame | None = None,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Every row of each key from the earliest index containing it; ties
     inside that index all stay, repeated documents once.
 

@@ -58,7 +58,7 @@ def ordered_indices(log: DataFrame) -> DataFrame:
 
 
 def index_summary(log: DataFrame, account: str = "sa") -> DataFrame:
-    docs = documents(log)
+    docs = documents(log, ["ts", "ingested_at", "host", "user_name"])
     late = F.col("ingested_at") > F.col("ts") + F.expr("INTERVAL 24 HOURS")
     return docs.groupBy("index_name").agg(
         F.count("*").alias("documents"),
@@ -73,7 +73,8 @@ def index_summary(log: DataFrame, account: str = "sa") -> DataFrame:
 
 def late_documents(log: DataFrame, lag_hours: int = 24) -> DataFrame:
     """Documents that arrived more than ``lag_hours`` after their event time."""
-    docs = documents(log.where(F.col("ingested_at") > F.col("ts") + F.expr(f"INTERVAL {int(lag_hours)} HOURS")))
+    late = log.where(F.col("ingested_at") > F.col("ts") + F.expr(f"INTERVAL {int(lag_hours)} HOURS"))
+    docs = documents(late, ["ts", "ingested_at", "user_name"])
     return docs.select(
         "index_name",
         "seq",
@@ -129,7 +130,8 @@ def new_hosts_per_index(log: DataFrame, account: str = "sa") -> DataFrame:
 def actions_per_host(actions: DataFrame) -> DataFrame:
     """Per host: documents, distinct short messages and action keys, time span.
     ``actions`` are account rows with short_message and action_key."""
-    return documents(actions).groupBy("host").agg(
+    docs = documents(actions, ["host", "short_message", "action_key", "ts"])
+    return docs.groupBy("host").agg(
         F.count("*").alias("events"),
         F.count_distinct("short_message").alias("actions"),
         F.count_distinct("action_key").alias("action_keys"),
@@ -140,7 +142,8 @@ def actions_per_host(actions: DataFrame) -> DataFrame:
 
 def activity_times(actions: DataFrame) -> DataFrame:
     """First and last event time, documents and indices per (host, action)."""
-    return documents(actions).groupBy("host", "short_message").agg(
+    docs = documents(actions, ["host", "short_message", "ts"])
+    return docs.groupBy("host", "short_message").agg(
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
         F.count("*").alias("events"),
@@ -149,7 +152,8 @@ def activity_times(actions: DataFrame) -> DataFrame:
 
 
 def action_message_variants(actions: DataFrame) -> DataFrame:
-    return documents(actions).groupBy("short_message").agg(
+    docs = documents(actions, ["short_message", "message", "host_name"])
+    return docs.groupBy("short_message").agg(
         F.count("*").alias("events"),
         F.count_distinct("message").alias("messages"),
         F.count_distinct("host_name").alias("hosts"),
@@ -159,7 +163,7 @@ def action_message_variants(actions: DataFrame) -> DataFrame:
 def top_actions(actions: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent action keys.  The sort is a distributed top-k
     (each partition keeps k rows), never a global sort of all keys."""
-    counts = documents(actions).groupBy("action_key").agg(
+    counts = documents(actions, ["action_key", "host"]).groupBy("action_key").agg(
         F.count("*").alias("events"), F.count_distinct("host").alias("hosts")
     )
     top = counts.orderBy(F.desc("events"), F.asc("action_key")).limit(k)

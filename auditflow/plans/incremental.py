@@ -78,7 +78,7 @@ def read_report(spark: SparkSession, state: JobState, indices: Sequence[str] | N
 
 def committed_report(spark: SparkSession, state: JobState) -> DataFrame | None:
     """The report as later runs see it: rows of indices in the ledger."""
-    finished = inline_names(read_ledger_text(spark, state.ledger))
+    finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
     if finished is None:
         report = read_report(spark, state)
         return None if report is None else report.join(
@@ -89,7 +89,7 @@ def committed_report(spark: SparkSession, state: JobState) -> DataFrame | None:
 
 def pending_indices(spark: SparkSession, listing: DataFrame, state: JobState) -> list[str]:
     """Listed indices not yet in the ledger, in processing order."""
-    finished = read_ledger_text(spark, state.ledger)
+    finished = read_ledger_text(spark, state.ledger, distinct=False)
     pending = listing.select("index_name").distinct().join(finished, "index_name", "left_anti")
     names = inline_names(pending)
     if names is None:

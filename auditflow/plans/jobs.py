@@ -45,7 +45,7 @@ def new_action_events(log: DataFrame, known: DataFrame | None = None, account: s
     first = first_index_of(actions, ACTION_KEY)
     if known is not None:
         first = exclude_known(first, known, ACTION_KEY)
-    return first_index_rows(actions, ACTION_KEY, first=first).select(*REPORT_COLUMNS)
+    return first_index_rows(actions, ACTION_KEY, first=first, columns=REPORT_COLUMNS).select(*REPORT_COLUMNS)
 
 
 def unique_actions(log: DataFrame, known: DataFrame | None = None, account: str = "sa") -> DataFrame:

@@ -49,7 +49,7 @@ ACCOUNT = "sa"
 
 
 def _docs(df: DataFrame, *columns: str) -> DataFrame:
-    return documents(df).select(*columns)
+    return documents(df, columns).select(*columns)
 
 
 # ---------------------------------------------------------------- first rows
@@ -83,7 +83,8 @@ def first_per_normalized_action(spark: SparkSession, folder: str, account: str =
 
 def first_index_rows(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
     actions = account_actions(Tables(spark, folder).log(), account)
-    return _first_index_rows(actions).select("index_name", "seq", "host", "short_message", "user_name", "message")
+    columns = ["index_name", "seq", "host", "short_message", "user_name", "message"]
+    return _first_index_rows(actions, columns=columns).select(*columns)
 
 
 def unique_actions_all_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,7 @@ def require_fields(
     spark: SparkSession, folder: str, account: str = ACCOUNT, required: tuple[str, ...] = ("host", "message")
 ) -> DataFrame:
     """The rejected side; the valid side is ``operators.filters.require_fields``'s first output."""
-    rows = documents(_term_filter(Tables(spark, folder).log(), account))
+    rows = documents(_term_filter(Tables(spark, folder).log(), account), ["host", "user_name", "message"])
     _valid, rejected = _require_fields(rows, required)
     return rejected.select("index_name", "seq", "reason")
 
@@ -137,12 +138,12 @@ def exclude_known(spark: SparkSession, folder: str, report: str = "unique_action
     actions = account_actions(t.log(), account)
     known = key_columns(report_rows(t.report_history(), report))
     fresh = _exclude_known(actions, known)
-    # De-duplicate on a superset of the join key so the join's shuffle is reused.
-    return documents(fresh, ["host", "short_message"]).select("index_name", "seq", "host", "short_message")
+    # The join's hash partitioning on the key also serves the de-duplication.
+    return documents(fresh, ["index_name", "seq", "host", "short_message"])
 
 
 def message_keys(spark: SparkSession, folder: str) -> DataFrame:
-    docs = documents(Tables(spark, folder).log())
+    docs = documents(Tables(spark, folder).log(), ["message"])
     short = first_sentence("message")
     return docs.select("index_name", "seq", short.alias("short_message"), action_key(short).alias("action_key"))
 
@@ -153,7 +154,7 @@ def flatten_audit_log(spark: SparkSession, folder: str, indices: list[str] | Non
 
 def skip_processed(spark: SparkSession, folder: str, ledger: str = "unique_actions") -> DataFrame:
     t = Tables(spark, folder)
-    finished = finished_indices(t.ledger_lines(), ledger)
+    finished = finished_indices(t.ledger_lines(), ledger, distinct=False)
     names = inline_names(finished)
     log = t.log(exclude=names) if names is not None else _skip_processed(t.log(), finished)
     return _docs(log, "index_name", "seq", "ts")
@@ -373,13 +374,13 @@ def repeated_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
     t = Tables(spark, folder)
-    stored = _term_filter(t.log(), account).select(
-        F.lit("events").alias("source"), "index_name", "doc_id", "host", "user_name", "message"
-    )
-    hits = _term_filter(_unnest_hits(t.parsed_pages()), account).select(
-        F.lit("pages").alias("source"), "index_name", "doc_id", "host", "user_name", "message"
-    )
-    return stored.unionByName(hits, allowMissingColumns=True).dropDuplicates(["source", "index_name", "doc_id"])
+    columns = ["index_name", "doc_id", "host", "user_name", "message"]
+    # Stored copies are identical rows; re-read hits are kept once per (_index, _id).
+    stored = _term_filter(t.log(), account).select(*columns).distinct()
+    hits = _term_filter(_unnest_hits(t.parsed_pages()), account).select(*columns).dropDuplicates(["index_name", "doc_id"])
+    return stored.withColumn("source", F.lit("events")).unionByName(
+        hits.withColumn("source", F.lit("pages")), allowMissingColumns=True
+    ).select("source", *columns)
 
 
 def unique_actions_from_pages(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
@@ -398,10 +399,12 @@ def _job_inputs(t: Tables, job: str) -> tuple[DataFrame, DataFrame]:
     """Pending rows of a job (finished indices never read) and its committed
     earlier report rows."""
     lines = t.ledger_lines()
-    finished = finished_indices(lines, job)
+    finished = finished_indices(lines, job, distinct=False)
     names = inline_names(finished)
-    log = t.log(exclude=names) if names is not None else _skip_processed(t.log(), finished)
-    return log, committed_rows(t.report_history(), lines, job)
+    if names is None:
+        return _skip_processed(t.log(), finished), committed_rows(t.report_history(), lines, job)
+    committed = report_rows(t.report_history(), job).where(F.col("index_name").isin(names))
+    return t.log(exclude=names), committed
 
 
 def host_inventory(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:

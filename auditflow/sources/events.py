@@ -63,12 +63,16 @@ def flatten_log(raw: DataFrame) -> DataFrame:
     )
 
 
-def documents(df: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame:
-    """One row per stored document: re-delivered copies share
-    ``(index_name, seq)`` and are identical, so any copy will do.
-
-    ``extra_keys`` names columns that are equal on all copies (for example a
-    key the next step shuffles on); adding them lets the de-duplication reuse
-    that shuffle instead of adding one of its own.
+def documents(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per stored document, projected to ``columns`` (plus the key).
+
+    Re-delivered copies share ``(index_name, seq)`` and are identical in every
+    column, so a ``distinct`` of the projection keeps exactly one row per
+    document.  It plans as a hash aggregate, and because its key is every
+    projected column, a hash partitioning left by an earlier shuffle on any
+    of those columns already satisfies it: no extra exchange is added.
+    Project first: every column kept is part of the grouping key.
     """
-    return df.dropDuplicates([*extra_keys, *DOCUMENT_KEY])
+    cols = list(columns) if columns is not None else list(df.columns)
+    cols = [c for c in DOCUMENT_KEY if c not in cols] + cols
+    return df.select(*cols).distinct()

@@ -53,27 +53,34 @@ def read_ledger(lines: DataFrame) -> DataFrame:
     return ledger_names(lines.select("ledger", "line")).distinct()
 
 
-def finished_indices(lines: DataFrame, ledger: str) -> DataFrame:
-    """Finished indices of one job's ledger."""
-    return ledger_names(lines.where(F.col("ledger") == ledger).select("line")).distinct()
-
-
-def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
-    """Finished indices from a ledger written as text lines; a ledger that
-    does not exist yet is empty.  Any other read error is raised."""
+def finished_indices(lines: DataFrame, ledger: str, distinct: bool = True) -> DataFrame:
+    """Finished indices of one job's ledger (``distinct=False`` keeps
+    repeats, for callers that inline the names)."""
+    names = ledger_names(lines.where(F.col("ledger") == ledger).select("line"))
+    return names.distinct() if distinct else names
+
+
+def read_ledger_text(spark: SparkSession, path: str, distinct: bool = True) -> DataFrame:
+    """Finished indices from a ledger written as text lines: stripped,
+    blanks dropped, repeats removed (``distinct=False`` keeps them, for a
+    join or ``inline_names``).  A ledger that does not exist yet is empty;
+    any other read error is raised."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_NAME_SCHEMA)
     lines = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
-    return ledger_names(lines).distinct()
+    names = ledger_names(lines)
+    return names.distinct() if distinct else names
 
 
 def inline_names(names: DataFrame, limit: int = MAX_INLINE_INDICES) -> list[str] | None:
-    """Index names as a driver-side list, or None when there are more than
-    ``limit`` (the caller then joins instead of inlining)."""
+    """Distinct index names as a sorted driver-side list, or None when the
+    input holds more than ``limit`` rows (the caller then joins instead of
+    inlining).  Repeats are removed here rather than by a shuffle: the input
+    is a control list of at most a few lines per index."""
     rows = names.select("index_name").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    return sorted(r[0] for r in rows)
+    return sorted({r[0] for r in rows})
 
 
 def report_rows(history: DataFrame, report: str) -> DataFrame:

@@ -25,10 +25,10 @@ def test_query_matches_reference_sql(spark, folder, name):
     assert diff(_function(name)(spark, path), duck(path), ORACLE_SQL[name]) is None
 
 
-ODD = os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd")
+ODD = os.path.join(data_dir(), "odd")
 
 
-@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables next to the test data")
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables in the test data folder")
 @pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - SLOW))
 def test_query_matches_reference_sql_on_odd_rows(spark, name):
     assert diff(_function(name)(spark, ODD), duck(ODD), ORACLE_SQL[name]) is None
