@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditflow.session import checkpoint_root
+
 # Ship this module's task functions with the job, so executors need not have
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,32 +34,42 @@ def _reduce(counts: dict, k: int) -> dict:
 def _summarise(keys: Sequence[str], k: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        rows = 0
         for batch in batches:
             if batch.empty:
                 continue
+            rows += len(batch)
             for key, c in batch.groupby(list(keys), dropna=False, sort=False).size().items():
                 key = key if isinstance(key, tuple) else (key,)
                 counts[key] = counts.get(key, 0) + int(c)
             counts = _reduce(counts, k)
-        out = pd.DataFrame([(*key, c) for key, c in counts.items()], columns=[*keys, "count"])
-        yield out.astype({"count": "int64"})
+        out = [(*key, c, False) for key, c in counts.items()]
+        # One extra row carries the number of rows this task read.
+        out.append((*([None] * len(keys)), rows, True))
+        frame = pd.DataFrame(out, columns=[*keys, "count", "total"])
+        yield frame.astype({"count": "int64", "total": "bool"})
 
     return fold
 
 
 def frequent_items(df: DataFrame, keys: Sequence[str], support: float = 0.01, k: int = 2000) -> DataFrame:
-    """Keys whose count may reach ``support`` * N, with estimated counts.
+    """Keys whose count may reach ``support`` * N, with estimated counts,
+    from one pass over ``df``.
 
     All keys with true count >= support*N appear; none below
     (support - 1/(k+1))*N does.  ``events_estimate`` undercounts by at most
-    N/(k+1).
+    N/(k+1).  The per-task summaries (at most k+1 rows each) are
+    checkpointed so the merge steps do not read the data again.
     """
+    if support - 1 / (k + 1) <= 0:
+        raise ValueError("k too small for the requested support")
     keys = list(keys)
-    schema = ", ".join(f"`{c}` string" for c in keys) + ", count long"
-    partial = df.select(*keys).mapInPandas(_summarise(keys, k), schema)
-    merged = partial.groupBy(*keys).agg(F.sum("count").alias("count"))
-    n = df.count()
-    # The merged table has at most k counters per task: bounded, tiny.
+    checkpoint_root(df.sparkSession)
+    schema = ", ".join(f"`{c}` string" for c in keys) + ", count long, total boolean"
+    partial = df.select(*keys).mapInPandas(_summarise(keys, k), schema).checkpoint()
+    n = partial.where("total").agg(F.sum("count")).first()[0] or 0
+    merged = partial.where(~F.col("total")).groupBy(*keys).agg(F.sum("count").alias("count"))
+    # The (k+1)-th largest merged counter; a distributed top-k, one value out.
     cut_row = merged.orderBy(F.desc("count")).offset(k).limit(1).collect()
     cut = cut_row[0]["count"] if cut_row else 0
     threshold = support * n - n / (k + 1)

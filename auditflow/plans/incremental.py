@@ -76,9 +76,11 @@ def read_report(spark: SparkSession, state: JobState, indices: Sequence[str] | N
     return df.where(~F.col("placeholder")).drop("placeholder")
 
 
-def committed_report(spark: SparkSession, state: JobState) -> DataFrame | None:
-    """The report as later runs see it: rows of indices in the ledger."""
-    finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
+def committed_report(spark: SparkSession, state: JobState, finished: list[str] | None = None) -> DataFrame | None:
+    """The report as later runs see it: rows of indices in the ledger
+    (``finished``, when the caller has already read it)."""
+    if finished is None:
+        finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
     if finished is None:
         report = read_report(spark, state)
         return None if report is None else report.join(
@@ -114,16 +116,20 @@ def run_job(
     cluster's index list, by default the indices present in the events;
     ``batch`` restricts the run to some of the pending indices.
     """
-    if listing is None:
-        listing = raw_events.select("index_name")
-    pending = pending_indices(spark, listing, state)
-    if batch is not None:
-        wanted = set(batch)
-        pending = [n for n in pending if n in wanted]
+    finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
+    if batch is not None and finished is not None:
+        # The caller names the indices; only the ledger is consulted.
+        pending = sorted(set(batch) - set(finished))
+    else:
+        if listing is None:
+            listing = raw_events.select("index_name")
+        pending = pending_indices(spark, listing, state)
+        if batch is not None:
+            pending = [n for n in pending if n in set(batch)]
     if not pending:
         return []
     log = flatten_log(select_indices(raw_events, indices=pending))
-    history = committed_report(spark, state)
+    history = committed_report(spark, state, finished)
 
     if job == "action_catalog":
         known = None if history is None else history_action_keys(history).withColumnRenamed("action_key", "action_key")

@@ -44,3 +44,19 @@ def test_first_rows_limit_before_the_shuffle(spark):
 def test_flagship_runs_without_python(spark):
     p = plan(queries.unique_actions(spark, FOLDER))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+
+
+def test_partitioned_store_skips_finished_indices(spark, scratch):
+    """On an index_name= folder layout the excluded indices become partition
+    filters, so their files are never opened."""
+    from auditflow.sources.events import flatten_log, read_events
+    from auditflow.plans.jobs import unique_actions
+    from tests.golden import golden_events
+
+    path = os.path.join(scratch, "events")
+    golden_events(spark).write.partitionBy("index_name").parquet(path)
+    raw = read_events(spark, path, exclude=["a", "b"])
+    df = unique_actions(flatten_log(raw))
+    p = plan(df)
+    assert "PartitionFilters: [" in p and "NOT index_name" in p.split("PartitionFilters: [")[1].split("]")[0].replace("(", "")
+    assert sorted(r.seq for r in df.collect()) == [12, 13]

@@ -26,3 +26,28 @@ def test_frequent_items_meet_the_error_bounds(spark):
             assert key not in got
     for key, est in got.items():
         assert abs(est - exact[key]) <= 0.001 * n
+
+
+def test_approx_action_counts_on_stored_events(spark):
+    import os
+
+    import duckdb
+
+    from auditflow.plans import queries
+    from tests.conftest import data_dir
+
+    folder = os.path.join(data_dir(), "sf0.01")
+    rows = duckdb.connect().execute(
+        f"""SELECT coalesce(host.name, 'Неизвестно'), coalesce(message, '')
+            FROM read_parquet('{folder}/audit_events.parquet')
+            WHERE winlog.event_data.SubjectUserName = 'sa'"""
+    ).fetchall()
+    n = len(rows)
+    exact = {}
+    for host, m in rows:
+        key = (host, m.split(".", 1)[0].strip() if "." in m else m)
+        exact[key] = exact.get(key, 0) + 1
+    got = {(r.host, r.short_message): r.events_estimate for r in queries.approx_action_counts(spark, folder).collect()}
+    assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert not {k for k, c in exact.items() if c < 0.009 * n} & set(got)
+    assert all(abs(est - exact[k]) <= 0.001 * n for k, est in got.items())
