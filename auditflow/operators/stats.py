@@ -196,3 +196,22 @@ def approx_distinct_actions_per_host(actions: DataFrame, rsd: float = 0.01) -> D
     return actions.groupBy("host").agg(
         F.approx_count_distinct("short_message", rsd).cast("double").alias("actions_estimate")
     )
+
+
+IPV4 = r"^[0-9]{1,3}([.][0-9]{1,3}){3}$"
+
+
+def host_name_variants(log: DataFrame, account: str = "sa") -> DataFrame:
+    """Host names of the account's activity that name one machine in several
+    spellings: equal after lower-casing and dropping the domain suffix
+    (``SQL-PROD-01`` and ``sql-prod-01.corp.example``).  One row per
+    spelling of every machine that has more than one."""
+    rows = log.where(account_is(account) & F.col("host").isNotNull())
+    per_host = rows.groupBy("host").agg(
+        F.count_distinct("index_name", "seq").alias("events"), F.min("index_name").alias("first_index")
+    )
+    # An IPv4 address is a machine of its own, not a name with a domain.
+    machine = F.when(F.col("host").rlike(IPV4), F.col("host")).otherwise(F.lower(F.substring_index("host", ".", 1)))
+    keyed = per_host.withColumn("machine", machine)
+    spellings = keyed.groupBy("machine").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
+    return keyed.join(spellings, "machine").select("machine", "host", "events", "first_index", "variants")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.plans import jobs
-from auditflow.sinks.reports import append_ledger, read_csv_report, write_csv_report
+from auditflow.sinks.reports import append_ledger, read_csv_report, write_csv_report, write_report
 from auditflow.sources.events import flatten_log, select_indices
 from auditflow.sources.state import (
     history_action_keys,
@@ -132,7 +132,7 @@ def run_job(
     history = committed_report(spark, state, finished)
 
     if job == "action_catalog":
-        known = None if history is None else history_action_keys(history).withColumnRenamed("action_key", "action_key")
+        known = None if history is None else history_action_keys(history)
         result, rejected = jobs.action_catalog(log, known, account, label)
         rejected.write.mode("append").parquet(state.quarantine)
         partition_cols = ["label", "index_name"]
@@ -146,12 +146,7 @@ def run_job(
     rows = result.withColumn("placeholder", F.lit(False)).unionByName(
         placeholders.withColumn("placeholder", F.lit(True)), allowMissingColumns=True
     )
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(state.report)
-    )
+    write_report(rows, state.report, partition_cols)
     if job in CSV_JOBS:
         committed_now = read_report(spark, state, pending)
         write_csv_report(committed_now, state.csv, mode="overwrite")
@@ -176,7 +171,7 @@ def import_state(
         part = ["label", "index_name"]
     else:
         part = ["index_name"]
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(state.report)
+    write_report(rows, state.report, part)
     append_ledger(spark, names, state.ledger)
 
 

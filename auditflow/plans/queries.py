@@ -205,6 +205,10 @@ def new_hosts_per_index(spark: SparkSession, folder: str, account: str = ACCOUNT
     return stats.new_hosts_per_index(Tables(spark, folder).log(), account)
 
 
+def host_name_variants(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
+    return stats.host_name_variants(Tables(spark, folder).log(), account)
+
+
 def activity_times(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
     return stats.activity_times(account_actions(Tables(spark, folder).log(), account))
 

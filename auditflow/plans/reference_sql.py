@@ -318,4 +318,11 @@ SELECT h2 AS host, user_name, index_name, short_message, m2 AS message, doc_id F
 SELECT host, 'sa' AS user_name, index_name, doc_id FROM (
   SELECT *, row_number() OVER (PARTITION BY host ORDER BY page_index, scroll_id, page_no, position) AS r2
   FROM firsthits WHERE user_name = 'sa' AND host IS NOT NULL) WHERE r2 = 1""",
+    "host_name_variants": f"""WITH {DOCS},
+h AS (SELECT host_raw AS host, count(*) AS events, min(index_name) AS first_index
+      FROM docs WHERE user_name = 'sa' AND host_raw IS NOT NULL GROUP BY 1),
+k AS (SELECT CASE WHEN regexp_full_match(host, '[0-9]{1,3}([.][0-9]{1,3}){3}') THEN host
+                  ELSE lower(split_part(host, '.', 1)) END AS machine, * FROM h),
+v AS (SELECT machine, count(*) AS variants FROM k GROUP BY 1 HAVING count(*) > 1)
+SELECT k.machine, host, events, first_index, variants FROM k JOIN v USING (machine)""",
 }

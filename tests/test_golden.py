@@ -100,3 +100,21 @@ def test_first_per_action_law_batches(spark, golden):
                 batched.add((r.host, r.short_message, r.seq))
                 seen.add((r.host, r.short_message))
     assert whole == batched
+
+
+def test_host_name_variants_keep_addresses_apart(spark, scratch):
+    rows = [
+        (1, "a", "SQL-PROD-01", "sa", "x"),
+        (2, "a", "sql-prod-01.corp.example", "sa", "x"),
+        (3, "b", "sql-prod-01", "sa", "x"),
+        (4, "b", "10.0.0.1", "sa", "x"),
+        (5, "b", "10.0.0.2", "sa", "x"),
+        (6, "b", "web-01", "sa", "x"),
+    ]
+    folder = store_tables(spark, scratch, golden_events(spark, rows))
+    got = sorted((r.machine, r.host, r.events, r.variants) for r in queries.host_name_variants(spark, folder).collect())
+    assert got == [
+        ("sql-prod-01", "SQL-PROD-01", 1, 3),
+        ("sql-prod-01", "sql-prod-01", 1, 3),
+        ("sql-prod-01", "sql-prod-01.corp.example", 1, 3),
+    ]
