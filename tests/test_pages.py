@@ -9,6 +9,8 @@ from tests.golden import golden_events, store_tables
 
 T = dt.datetime(2026, 11, 2)
 
+# Search responses below are made up for the tests.
+
 
 def page(sid, no, hits, total=4, index="i1"):
     body = {"_scroll_id": sid, "took": 3, "hits": {"total": {"value": total}, "hits": hits}}
