@@ -23,7 +23,9 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct page with its parsed ``response`` and flags.
 
-    ``parsed``: the body is valid JSON.  ``host_fault``: some hit carries a
+    ``parsed``: the body is a JSON object matching the response schema (one
+    parse per body; as in Spark's JSON reader, text after the top-level
+    object is ignored).  ``host_fault``: some hit carries a
     host that is present, not null and not an object.
     """
     parsed = (
@@ -36,9 +38,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         )
         .withColumn(
             "parsed",
-            F.col("response").isNotNull()
-            & F.col(f"response.{CORRUPT_COLUMN}").isNull()
-            & F.expr("try_parse_json(body)").isNotNull(),
+            F.col("response").isNotNull() & F.col(f"response.{CORRUPT_COLUMN}").isNull(),
         )
     )
     host_fault = F.exists(
