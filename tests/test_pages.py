@@ -69,3 +69,24 @@ def test_escaped_and_raw_non_ascii_decode_alike(spark, scratch):
     f = folder_with(spark, scratch, pages)
     assert {r.message for r in queries.unnest_hits(spark, f).collect()} == {"Вход. a", "Вход. b"}
     assert os.path.isdir(f)
+
+
+def test_pages_run_leaves_bad_indices_pending(spark, scratch):
+    from auditflow.plans.incremental import JobState, read_report
+    from auditflow.plans.pages_jobs import run_pages_job
+    from auditflow.sources.schemas import PAGE_TABLE_SCHEMA
+    from auditflow.sources.state import read_ledger_text
+
+    good = [page("s1", 0, [hit(1), hit(2, message="Other. y")]), page("s1", 1, [])]
+    bad = [page("s2", 0, [hit(3, index="i2", host="plain-string")], index="i2")]
+    state = JobState(os.path.join(scratch, "state"))
+    pages = spark.createDataFrame(good + bad, PAGE_TABLE_SCHEMA)
+    assert run_pages_job(spark, pages, state) == ["i1"]
+    assert sorted(r.short_message for r in read_report(spark, state).collect()) == ["Logon ok", "Other"]
+    assert [r.reason for r in spark.read.parquet(state.quarantine).collect()] == ["host_not_object"]
+    # The bad index is repaired and arrives again: it is processed now, and
+    # its already reported action is not repeated.
+    fixed = [page("s3", 0, [hit(4, index="i2"), hit(5, index="i2", message="New. z")], index="i2")]
+    assert run_pages_job(spark, spark.createDataFrame(good + fixed, PAGE_TABLE_SCHEMA), state) == ["i2"]
+    assert sorted(r.short_message for r in read_report(spark, state, ["i2"]).collect()) == ["New"]
+    assert sorted(r.index_name for r in read_ledger_text(spark, state.ledger).collect()) == ["i1", "i2"]
