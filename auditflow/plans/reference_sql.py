@@ -88,7 +88,7 @@ firsthits AS (
                  FROM goodhits) WHERE rn = 1)"""
 
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "first_per_host": f"""WITH {DOCS}
 SELECT host, user_name, index_name, seq, message FROM (
   SELECT coalesce(host_raw, '{UNKNOWN}') AS host, user_name, index_name, seq, message,

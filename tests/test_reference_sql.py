@@ -5,7 +5,7 @@ import os
 import pytest
 
 from auditflow.plans import queries, runs
-from auditflow.plans.reference_sql import ORACLE_SQL
+from auditflow.plans.reference_sql import REFERENCE_SQL
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
@@ -19,16 +19,16 @@ SLOW = {"daily_incremental_runs", "weekly_runs_per_index"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference_sql(spark, folder, name):
     path = os.path.join(data_dir(), folder)
-    assert diff(_function(name)(spark, path), duck(path), ORACLE_SQL[name]) is None
+    assert diff(_function(name)(spark, path), duck(path), REFERENCE_SQL[name]) is None
 
 
 ODD = os.path.join(data_dir(), "odd")
 
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd tables in the test data folder")
-@pytest.mark.parametrize("name", sorted(set(ORACLE_SQL) - SLOW))
+@pytest.mark.parametrize("name", sorted(set(REFERENCE_SQL) - SLOW))
 def test_query_matches_reference_sql_on_odd_rows(spark, name):
-    assert diff(_function(name)(spark, ODD), duck(ODD), ORACLE_SQL[name]) is None
+    assert diff(_function(name)(spark, ODD), duck(ODD), REFERENCE_SQL[name]) is None
