@@ -78,7 +78,7 @@ class MergeTable:
         return counts
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def token_counter(path: str) -> WordCache:
     """Texts to their number of tokens, for a byte-level BPE vocabulary in a
     ``tokenizers`` JSON file.  Its special tokens count as one wherever their

@@ -73,7 +73,7 @@ def _dropped_space_words(tokenizer) -> Callable[[list[str]], dict[str, bytes]]:
     return cut
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def id_encoder(path: str) -> WordCache:
     """Texts to their ids, as little-endian unsigned 32-bit integers; no
     special tokens are added.  Kept per worker process and file."""

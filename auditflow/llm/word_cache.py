@@ -23,7 +23,7 @@ class WordCache:
     values of a text.  At most ``limit`` words are remembered."""
 
     def __init__(self, encode: Callable[[list[str]], list[Any]], combine: Callable[[Iterable[Any]], Any],
-                 limit: int = 1_200_000):
+                 limit: int = 500_000):
         self.encode, self.combine, self.limit = encode, combine, limit
         self.exact: dict[str, Any] = {}
         # Words after a single space, or after none if they start with a line
