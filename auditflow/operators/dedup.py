@@ -56,13 +56,13 @@ def first_index_rows(
 
     The earliest index per key comes from an aggregation, then the rows are
     joined back on (key, index_name).  Unlike a rank window this never puts a
-    key's rows into one task: the join is broadcast when the key table turns
-    out small, else adaptive execution splits a skewed partition.  The
-    result is projected to ``columns`` (default: all) plus the keys, and
-    holds each document once.
+    key's rows into one task: documents are made distinct before the join,
+    which leaves adaptive execution free to broadcast the key table or to
+    split a skewed partition.  The result is projected to ``columns``
+    (default: all) plus the keys.
     """
     keys = list(keys)
+    cols = list(columns) if columns is not None else list(df.columns)
+    rows = documents(df, [*[k for k in keys if k not in cols], *cols])
     first = first if first is not None else first_index_of(df, keys)
-    joined = df.join(first, [*keys, "index_name"], "inner")
-    cols = list(columns) if columns is not None else list(joined.columns)
-    return documents(joined, [*[k for k in keys if k not in cols], *cols])
+    return rows.join(first, [*keys, "index_name"], "inner")

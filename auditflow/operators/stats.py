@@ -215,3 +215,30 @@ def host_name_variants(log: DataFrame, account: str = "sa") -> DataFrame:
     keyed = per_host.withColumn("machine", machine)
     spellings = keyed.groupBy("machine").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
     return keyed.join(spellings, "machine").select("machine", "host", "events", "first_index", "variants")
+
+
+def activity_sessions(actions: DataFrame, gap_minutes: int) -> DataFrame:
+    """Periods in which each event of a host follows the one before within
+    ``gap_minutes``.
+
+    A host may hold a third of all events, so no task sees all its rows:
+    events are first summed up per host and stretch of ``gap_minutes`` on the
+    clock.  Two events of one stretch are never further apart than the gap, so
+    only the ends of neighbouring stretches have to be compared, and a host
+    has at most as many stretches as its time span allows.
+    """
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
+    since = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
+    stretch = F.floor(since / (gap_minutes * 60_000_000))
+    timed = actions.where(F.col("ts").isNotNull()).withColumn("stretch", stretch)
+    stretches = timed.groupBy("host", "stretch").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"))
+    in_order = Window.partitionBy("host").orderBy("stretch")
+    opens = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True))
+    numbered = stretches.withColumn("opens", opens.cast("int")).withColumn("period", F.sum("opens").over(in_order))
+    periods = numbered.groupBy("host", "period").agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("events"))
+    kinds = (
+        timed.select("host", "stretch", "short_message").distinct()
+        .join(numbered.select("host", "stretch", "period"), ["host", "stretch"])
+        .groupBy("host", "period").agg(F.count_distinct("short_message").alias("actions"))
+    )
+    return periods.join(kinds, ["host", "period"]).select("host", "started", "ended", "events", "actions")

@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditflow.operators.joins import exclude_known
 from auditflow.plans import jobs
 from auditflow.sinks.reports import append_ledger, read_csv_report, write_csv_report, write_report
 from auditflow.sources.events import flatten_log, select_indices
@@ -41,7 +42,13 @@ from auditflow.sources.state import (
     read_ledger_text,
 )
 
-REPORT_COLUMNS = ["host", "user_name", "short_message", "message", "seq"]
+REPORT_SCHEMA = (
+    "host string, user_name string, short_message string, message string, seq bigint, ts timestamp_ntz, doc_id string, "
+    "action_key string, placeholder boolean, label string, index_name string"
+)
+QUARANTINE_SCHEMA = (
+    "seq bigint, doc_id string, scroll_id string, page_no int, reason string, body string, placeholder boolean, index_name string"
+)
 CSV_JOBS = {"unique_actions", "unique_actions_per_index"}
 
 
@@ -66,37 +73,66 @@ class JobState:
         return os.path.join(self.root, "quarantine")
 
 
-def read_report(spark: SparkSession, state: JobState, indices: Sequence[str] | None = None) -> DataFrame | None:
-    """Report rows (placeholders removed), optionally of chosen indices only."""
-    if not path_exists(spark, state.report):
+def _read(spark: SparkSession, path: str, schema: str, indices: Sequence[str] | None) -> DataFrame | None:
+    """Stored rows without their placeholders.  The schema is explicit, so a
+    name such as ``2024.10`` stays text and an empty folder can be read."""
+    if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(state.report)
+    df = spark.read.schema(schema).parquet(path)
     if indices is not None:
         df = df.where(F.col("index_name").isin(list(indices)))
     return df.where(~F.col("placeholder")).drop("placeholder")
 
 
-def committed_report(spark: SparkSession, state: JobState, finished: list[str] | None = None) -> DataFrame | None:
-    """The report as later runs see it: rows of indices in the ledger
-    (``finished``, when the caller has already read it)."""
-    if finished is None:
-        finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
-    if finished is None:
-        report = read_report(spark, state)
-        return None if report is None else report.join(
-            read_ledger_text(spark, state.ledger), "index_name", "left_semi"
-        )
-    return read_report(spark, state, finished)
+def read_report(spark: SparkSession, state: JobState, indices: Sequence[str] | None = None) -> DataFrame | None:
+    """Report rows, optionally of chosen indices only."""
+    return _read(spark, state.report, REPORT_SCHEMA, indices)
+
+
+def committed_report(spark: SparkSession, state: JobState) -> DataFrame | None:
+    """The report as later runs see it: rows of indices in the ledger."""
+    return read_report(spark, state, inline_names(read_ledger_text(spark, state.ledger, distinct=False)))
+
+
+def read_quarantine(spark: SparkSession, state: JobState) -> DataFrame | None:
+    """Rejected rows and pages of each index, as its latest run left them."""
+    return _read(spark, state.quarantine, QUARANTINE_SCHEMA, None)
+
+
+def _with_placeholders(spark: SparkSession, rows: DataFrame, indices: Sequence[str]) -> DataFrame:
+    """Add a row for every processed index, so that the folder of one that
+    has no rows (any more) is replaced too."""
+    marks = spark.createDataFrame([(n, True) for n in indices], "index_name string, placeholder boolean")
+    return rows.withColumn("placeholder", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+
+
+def write_quarantine(rejected: DataFrame, indices: Sequence[str], state: JobState) -> None:
+    """Replace what the quarantine holds of ``indices``."""
+    write_report(_with_placeholders(rejected.sparkSession, rejected, indices), state.quarantine)
+
+
+def commit_report(spark: SparkSession, job: str, rows: DataFrame, state: JobState, finished: Sequence[str],
+                  pending: Sequence[str], label: str) -> None:
+    """Write the report of the ``pending`` indices, then record them.
+
+    The CSV export is written anew from the committed report: it is one row
+    per reported action, and stale rows of a stopped run cannot survive.
+    """
+    rows = _with_placeholders(spark, rows, pending)
+    if job == "action_catalog":
+        write_report(rows.withColumn("label", F.lit(label)), state.report, ["label", "index_name"])
+    else:
+        write_report(rows, state.report)
+    if job in CSV_JOBS:
+        write_csv_report(read_report(spark, state, [*finished, *pending]), state.csv, mode="overwrite")
+    append_ledger(spark, pending, state.ledger)
 
 
 def pending_indices(spark: SparkSession, listing: DataFrame, state: JobState) -> list[str]:
     """Listed indices not yet in the ledger, in processing order."""
     finished = read_ledger_text(spark, state.ledger, distinct=False)
     pending = listing.select("index_name").distinct().join(finished, "index_name", "left_anti")
-    names = inline_names(pending)
-    if names is None:
-        raise RuntimeError("too many pending indices for one run; pass a batch")
-    return names
+    return inline_names(pending)
 
 
 def run_job(
@@ -117,40 +153,30 @@ def run_job(
     ``batch`` restricts the run to some of the pending indices.
     """
     finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
-    if batch is not None and finished is not None:
+    if batch is not None:
         # The caller names the indices; only the ledger is consulted.
         pending = sorted(set(batch) - set(finished))
     else:
         if listing is None:
             listing = raw_events.select("index_name")
         pending = pending_indices(spark, listing, state)
-        if batch is not None:
-            pending = [n for n in pending if n in set(batch)]
     if not pending:
         return []
     log = flatten_log(select_indices(raw_events, indices=pending))
-    history = committed_report(spark, state, finished)
+    history = read_report(spark, state, finished)
 
     if job == "action_catalog":
         known = None if history is None else history_action_keys(history)
         result, rejected = jobs.action_catalog(log, known, account, label)
-        rejected.write.mode("append").parquet(state.quarantine)
-        partition_cols = ["label", "index_name"]
-        placeholders = spark.createDataFrame([(label, n) for n in pending], "label string, index_name string")
+        write_quarantine(rejected, pending, state)
+    elif job == "host_inventory":
+        result, rejected = jobs.host_inventory(log, account)
+        if history is not None:
+            result = exclude_known(result, history, ["host"])
+        write_quarantine(rejected, pending, state)
     else:
-        known = None if history is None else key_columns(history)
-        result = jobs.JOBS[job](log, known, account)
-        partition_cols = ["index_name"]
-        placeholders = spark.createDataFrame([(n,) for n in pending], "index_name string")
-
-    rows = result.withColumn("placeholder", F.lit(False)).unionByName(
-        placeholders.withColumn("placeholder", F.lit(True)), allowMissingColumns=True
-    )
-    write_report(rows, state.report, partition_cols)
-    if job in CSV_JOBS:
-        committed_now = read_report(spark, state, pending)
-        write_csv_report(committed_now, state.csv, mode="overwrite")
-    append_ledger(spark, pending, state.ledger)
+        result = jobs.JOBS[job](log, None if history is None else key_columns(history), account)
+    commit_report(spark, job, result, state, finished, pending, label)
     return pending
 
 
@@ -162,7 +188,7 @@ def import_state(
     index missing from the ledger were left by a stopped run."""
     from auditflow.sources.state import committed_rows, finished_indices
 
-    names = inline_names(finished_indices(ledger_lines, job)) or []
+    names = inline_names(finished_indices(ledger_lines, job))
     rows = committed_rows(history, ledger_lines, job).select(
         *[F.coalesce(c, F.lit("")).alias(c) for c in ["host", "user_name", "index_name", "short_message", "message"]],
     ).withColumn("seq", F.lit(None).cast("bigint")).withColumn("placeholder", F.lit(False))

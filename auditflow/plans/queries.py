@@ -28,12 +28,11 @@ from auditflow.operators.filters import (
     with_short_message,
 )
 from auditflow.operators.joins import exclude_known as _exclude_known
-from auditflow.operators.joins import skip_processed as _skip_processed
 from auditflow.operators.sketches import frequent_items
 from auditflow.plans import jobs, pages_jobs
 from auditflow.plans.tables import Tables
 from auditflow.sources.events import documents
-from auditflow.sources.pages import page_faults
+from auditflow.sources.pages import hit_ids, page_faults, parse_pages
 from auditflow.sources.pages import unnest_hits as _unnest_hits
 from auditflow.sources.state import (
     committed_rows,
@@ -137,9 +136,9 @@ def exclude_known(spark: SparkSession, folder: str, report: str = "unique_action
     t = Tables(spark, folder)
     actions = account_actions(t.log(), account)
     known = key_columns(report_rows(t.report_history(), report))
-    fresh = _exclude_known(actions, known)
-    # The join's hash partitioning on the key also serves the de-duplication.
-    return documents(fresh, ["index_name", "seq", "host", "short_message"])
+    # Documents first: an aggregation above the join would keep adaptive
+    # execution from splitting the partition of a hot key.
+    return _exclude_known(documents(actions, ["host", "short_message"]), known).select("index_name", "seq", "host", "short_message")
 
 
 def message_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,9 +153,7 @@ def flatten_audit_log(spark: SparkSession, folder: str, indices: list[str] | Non
 
 def skip_processed(spark: SparkSession, folder: str, ledger: str = "unique_actions") -> DataFrame:
     t = Tables(spark, folder)
-    finished = finished_indices(t.ledger_lines(), ledger, distinct=False)
-    names = inline_names(finished)
-    log = t.log(exclude=names) if names is not None else _skip_processed(t.log(), finished)
+    log = t.log(exclude=inline_names(finished_indices(t.ledger_lines(), ledger, distinct=False)))
     return _docs(log, "index_name", "seq", "ts")
 
 
@@ -341,7 +338,7 @@ def index_status(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.count("*").alias("pages"),
             F.count_if(bad).alias("bad_pages"),
-            F.coalesce(F.sum(F.when(~bad, F.size("response.hits.hits"))), F.lit(0)).cast("bigint").alias("hits"),
+            F.coalesce(F.sum(F.when(~bad, F.size("hits"))), F.lit(0)).cast("bigint").alias("hits"),
         )
         .withColumn("status", F.when(F.col("bad_pages") == 0, F.lit("clean")).otherwise(F.lit("pending")))
     )
@@ -352,9 +349,9 @@ def index_coverage(spark: SparkSession, folder: str) -> DataFrame:
     sessions = parsed.groupBy("scroll_id").agg(
         F.min("index_name").alias("index_name"),
         F.count_distinct("page_no").alias("pages"),
-        F.max(F.when(F.col("parsed"), F.col("response.hits.total.value"))).alias("declared"),
+        F.max(F.when(F.col("parsed"), F.col("declared"))).alias("declared"),
     )
-    ids = parsed.where("parsed").select("scroll_id", F.explode("response.hits.hits._id").alias("doc_id"))
+    ids = parsed.where("parsed").select("scroll_id", F.explode(hit_ids()).alias("doc_id"))
     read = ids.groupBy("scroll_id").agg(F.count_distinct("doc_id").alias("hits_read"))
     joined = sessions.join(read, "scroll_id", "left").withColumn("hits_read", F.coalesce("hits_read", F.lit(0)).cast("bigint"))
     # Round half away from zero on exact integers: floor((2000 a + b) / (2 b)) / 10.
@@ -365,7 +362,7 @@ def index_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_pages(spark: SparkSession, folder: str) -> DataFrame:
     parsed = Tables(spark, folder).parsed_pages().where("parsed")
-    pages = parsed.select("scroll_id", "page_no", "index_name", F.col("response.hits.hits._id").alias("ids")).where(
+    pages = parsed.select("scroll_id", "page_no", "index_name", hit_ids().alias("ids")).where(
         F.size("ids") > 0
     )
     firsts = pages.groupBy("scroll_id", "ids").agg(F.min("page_no").alias("first_page_no"))
@@ -396,17 +393,54 @@ def host_inventory_from_pages(spark: SparkSession, folder: str, account: str = A
     return hosts
 
 
+def _pending_pages(t: Tables, job: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed pages of indices a job has not finished, and its committed
+    earlier report rows."""
+    names = inline_names(finished_indices(t.ledger_lines(), job, distinct=False))
+    committed = report_rows(t.report_history(), job).where(F.col("index_name").isin(names))
+    return parse_pages(t.pages().where(~F.col("index_name").isin(names))), committed
+
+
+def new_action_events_from_pages(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
+    """Every hit of each new action, from the first index that contains it."""
+    parsed, committed = _pending_pages(Tables(spark, folder), "new_action_events")
+    return pages_jobs.new_action_events_from_pages(parsed, key_columns(committed), account)
+
+
+def unique_actions_per_index_from_pages(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
+    """One hit per index and action that earlier runs did not report."""
+    parsed, committed = _pending_pages(Tables(spark, folder), "unique_actions_per_index")
+    return pages_jobs.unique_actions_per_index_from_pages(parsed, key_columns(committed), account)
+
+
+def action_catalog_from_pages(spark: SparkSession, folder: str, account: str = ACCOUNT, label: str = "collector-01") -> DataFrame:
+    """One example hit per case-insensitive action not yet catalogued."""
+    parsed, committed = _pending_pages(Tables(spark, folder), "action_catalog")
+    catalog, _rejected = pages_jobs.action_catalog_from_pages(parsed, history_action_keys(committed), account, label)
+    return catalog
+
+
+def action_first_seen_per_host(spark: SparkSession, folder: str, account: str = ACCOUNT) -> DataFrame:
+    """Each host's actions in the order in which they first appeared."""
+    firsts = first_rows(account_actions(Tables(spark, folder).log(), account), ["host", "short_message"])
+    position = F.row_number().over(Window.partitionBy("host").orderBy("index_name", "seq")).cast("bigint")
+    return firsts.select("host", position.alias("position"), "short_message", "index_name", "seq", "ts")
+
+
+def activity_sessions(spark: SparkSession, folder: str, account: str = ACCOUNT, gap_minutes: int = 30) -> DataFrame:
+    """Unbroken periods of activity per host: one ends when nothing follows
+    within ``gap_minutes``."""
+    actions = account_actions(Tables(spark, folder).log(), account)
+    return stats.activity_sessions(documents(actions, ["host", "short_message", "ts"]), gap_minutes)
+
+
 # ------------------------------------------------------------------- jobs
 
 
 def _job_inputs(t: Tables, job: str) -> tuple[DataFrame, DataFrame]:
     """Pending rows of a job (finished indices never read) and its committed
     earlier report rows."""
-    lines = t.ledger_lines()
-    finished = finished_indices(lines, job, distinct=False)
-    names = inline_names(finished)
-    if names is None:
-        return _skip_processed(t.log(), finished), committed_rows(t.report_history(), lines, job)
+    names = inline_names(finished_indices(t.ledger_lines(), job, distinct=False))
     committed = report_rows(t.report_history(), job).where(F.col("index_name").isin(names))
     return t.log(exclude=names), committed
 

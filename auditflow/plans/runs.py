@@ -66,7 +66,7 @@ def _replay(spark: SparkSession, folder: str, job: str, batch_size: int, name: s
     t = Tables(spark, folder)
     raw = t.raw_events()
     state = JobState(scratch_path(spark, name))
-    order = inline_names(raw.select("index_name").distinct()) or []
+    order = inline_names(raw)
     runs = []
     for r, start in enumerate(range(0, len(order), batch_size), start=1):
         batch = order[start : start + batch_size]

@@ -1,17 +1,16 @@
 """Exported search responses, one JSON page per row.
 
-Bodies are parsed against an explicit response schema.  A truncated body
-fills the corrupt-record column instead of failing the job, and ``host`` is
-read as a VARIANT so a hit whose host is a plain string is recognised without
-losing its page.
+Bodies are parsed into VARIANT values.  A body that is not valid JSON is marked
+instead of failing the job, and valid JSON of an unexpected shape keeps its
+page: what is missing or of another kind reads as null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.sources.schemas import CORRUPT_COLUMN, PAGE_TABLE_SCHEMA, RESPONSE_DDL
+from auditflow.sources.schemas import PAGE_TABLE_SCHEMA
 
 PAGE_KEY = ["scroll_id", "page_no"]
 
@@ -21,36 +20,41 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page with its parsed ``response`` and flags.
+    """One row per distinct page with what its body holds.
 
-    ``parsed``: the body is a JSON object matching the response schema (one
-    parse per body; as in Spark's JSON reader, text after the top-level
-    object is ignored).  ``host_fault``: some hit carries a
-    host that is present, not null and not an object.
+    ``parsed``: the body is valid JSON, of any kind; ``hits``: the elements of
+    ``hits.hits``, null if there is no such list; ``declared``: the total the
+    search declared; ``host_fault``: some hit carries a host that is present,
+    not null and not an object.
     """
+    # Spark's parser stops after the first value.  Inside a list and an object
+    # anything before or after it breaks the syntax or adds an element.
+    wrapped = F.concat(F.lit('[{"page":'), F.col("body"), F.lit("}]"))
+    # Filters cannot move below a generator, so each body is parsed once.
+    once = F.inline(F.array(F.struct(F.try_parse_json(wrapped).alias("page"))))
+    alone = (F.size(F.try_variant_get("page", "$", "array<variant>")) == 1) & (
+        F.size(F.try_variant_get("page", "$[0]", "map<string, variant>")) == 1
+    )
     parsed = (
         pages.dropDuplicates(PAGE_KEY)
-        .withColumn(
-            "response",
-            F.from_json(
-                "body", RESPONSE_DDL, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
-            ),
-        )
-        .withColumn(
-            "parsed",
-            F.col("response").isNotNull() & F.col(f"response.{CORRUPT_COLUMN}").isNull(),
-        )
-    )
-    host_fault = F.exists(
-        F.col("response.hits.hits"),
-        lambda h: h["_source"]["host"].isNotNull()
-        & ~F.is_variant_null(h["_source"]["host"])
-        & ~F.schema_of_variant(h["_source"]["host"]).startswith("OBJECT"),
-    )
-    return parsed.withColumn(
-        "host_fault", F.when(F.col("parsed"), F.coalesce(host_fault, F.lit(False))).otherwise(F.lit(False))
+        .select("*", once)
+        .withColumn("parsed", F.coalesce(alone, F.lit(False)))
+        .withColumn("hits", F.when(F.col("parsed"), F.try_variant_get("page", "$[0].page.hits.hits", "array<variant>")))
+        .withColumn("declared", F.when(F.col("parsed"), F.try_variant_get("page", "$[0].page.hits.total.value", "bigint")))
+        .drop("page")
     )
 
+    def not_an_object(hit: Column) -> Column:
+        host = F.try_variant_get(hit, "$._source.host", "variant")
+        return F.coalesce(~F.is_variant_null(host) & ~F.schema_of_variant(host).startswith("OBJECT"), F.lit(False))
+
+    return parsed.withColumn("host_fault", F.coalesce(F.exists("hits", not_an_object), F.lit(False)))
+
+
+def hit_ids() -> Column:
+    """The document ids of a parsed page's hits."""
+    return F.transform("hits", lambda hit: F.try_variant_get(hit, "$._id", "string"))
+
 
 def page_faults(parsed: DataFrame) -> DataFrame:
     """Reason a page cannot be used, or null for a good page."""
@@ -71,17 +75,21 @@ def unnest_hits(parsed: DataFrame) -> DataFrame:
             "scroll_id",
             "page_no",
             F.col("index_name").alias("page_index"),
-            F.posexplode("response.hits.hits").alias("position", "hit"),
+            F.posexplode("hits").alias("position", "hit"),
         )
         .select(
             "scroll_id",
             "page_no",
             "page_index",
             "position",
-            F.col("hit._index").alias("index_name"),
-            F.col("hit._id").alias("doc_id"),
-            F.try_variant_get(F.col("hit._source.host"), "$.name", "string").alias("host"),
-            F.col("hit._source.winlog.event_data.SubjectUserName").alias("user_name"),
-            F.col("hit._source.message").alias("message"),
+            _text("$._index").alias("index_name"),
+            _text("$._id").alias("doc_id"),
+            _text("$._source.host.name").alias("host"),
+            _text("$._source.winlog.event_data.SubjectUserName").alias("user_name"),
+            _text("$._source.message").alias("message"),
         )
     )
+
+
+def _text(path: str) -> Column:
+    return F.try_variant_get("hit", path, "string")

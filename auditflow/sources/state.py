@@ -18,11 +18,6 @@ from auditflow.sources.schemas import (
     REPORT_HISTORY_SCHEMA,
 )
 
-# Largest ledger whose names are inlined into the scan predicate.  A ledger
-# lists at most one line per index, so it stays far below this; beyond it the
-# jobs fall back to an anti join.
-MAX_INLINE_INDICES = 50_000
-
 LEDGER_NAME_SCHEMA = T.StructType([T.StructField("index_name", T.StringType())])
 
 
@@ -72,15 +67,11 @@ def read_ledger_text(spark: SparkSession, path: str, distinct: bool = True) -> D
     return names.distinct() if distinct else names
 
 
-def inline_names(names: DataFrame, limit: int = MAX_INLINE_INDICES) -> list[str] | None:
-    """Distinct index names as a sorted driver-side list, or None when the
-    input holds more than ``limit`` rows (the caller then joins instead of
-    inlining).  Repeats are removed here rather than by a shuffle: the input
-    is a control list of at most a few lines per index."""
-    rows = names.select("index_name").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted({r[0] for r in rows})
+def inline_names(names: DataFrame) -> list[str]:
+    """Distinct index names as a sorted list, to be inlined into a scan's
+    predicate.  Repeats are removed before anything is collected, so the list
+    is as long as the cluster's list of indices, whatever the input."""
+    return sorted(r[0] for r in names.select("index_name").distinct().collect() if r[0] is not None)
 
 
 def report_rows(history: DataFrame, report: str) -> DataFrame:

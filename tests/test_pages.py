@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from auditflow.plans import queries
 from tests.golden import golden_events, store_tables
 
@@ -72,7 +74,7 @@ def test_escaped_and_raw_non_ascii_decode_alike(spark, scratch):
 
 
 def test_pages_run_leaves_bad_indices_pending(spark, scratch):
-    from auditflow.plans.incremental import JobState, read_report
+    from auditflow.plans.incremental import JobState, read_quarantine, read_report
     from auditflow.plans.pages_jobs import run_pages_job
     from auditflow.sources.schemas import PAGE_TABLE_SCHEMA
     from auditflow.sources.state import read_ledger_text
@@ -83,10 +85,44 @@ def test_pages_run_leaves_bad_indices_pending(spark, scratch):
     pages = spark.createDataFrame(good + bad, PAGE_TABLE_SCHEMA)
     assert run_pages_job(spark, pages, state) == ["i1"]
     assert sorted(r.short_message for r in read_report(spark, state).collect()) == ["Logon ok", "Other"]
-    assert [r.reason for r in spark.read.parquet(state.quarantine).collect()] == ["host_not_object"]
+    assert [r.reason for r in read_quarantine(spark, state).collect()] == ["host_not_object"]
     # The bad index is repaired and arrives again: it is processed now, and
     # its already reported action is not repeated.
     fixed = [page("s3", 0, [hit(4, index="i2"), hit(5, index="i2", message="New. z")], index="i2")]
     assert run_pages_job(spark, spark.createDataFrame(good + fixed, PAGE_TABLE_SCHEMA), state) == ["i2"]
     assert sorted(r.short_message for r in read_report(spark, state, ["i2"]).collect()) == ["New"]
     assert sorted(r.index_name for r in read_ledger_text(spark, state.ledger).collect()) == ["i1", "i2"]
+
+
+# Made-up bodies: is each valid JSON?
+BODIES = {
+    '{"hits": {"hits": []}} tail': False, '{"a": 1}{"b"': False, "{'a': 1}": False, '{"a": NaN}': False, '{"a": 1': False,
+    "": False, "1,2": False, "[1]]": False, '{"a": 1}}': False, '1,"b":2': False,
+    "null": True, "[]": True, '{"took": "3"}': True, '{"hits": {"total": 5}}': True, ' {"a": 1}\n': True,
+    '{"hits": {"hits": [{"_source": {"winlog": "text"}}]}}': True,
+}
+
+
+def test_bad_bodies_are_those_that_are_not_json(spark):
+    from auditflow.sources.pages import parse_pages
+
+    rows = [(str(i), 0, "i", None, body) for i, body in enumerate(BODIES)]
+    pages = spark.createDataFrame(rows, "scroll_id string, page_no int, index_name string, fetched_at timestamp_ntz, body string")
+    parsed = parse_pages(pages)
+    assert {r.body: r.parsed for r in parsed.collect()} == BODIES
+    plan = parsed.where("parsed and not host_fault").selectExpr("explode(hits)")._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("parseJson") == 1
+
+
+def test_runs_over_very_many_pages(spark, scratch):
+    from auditflow.plans.incremental import JobState, read_quarantine, read_report
+    from auditflow.plans.pages_jobs import run_pages_job
+
+    body = page("s", 0, [hit(1)])[-1]
+    pages = spark.range(60_000).selectExpr("'s' scroll_id", "int(id) page_no", "if(id < 59999, '2024.10', '00123') index_name")
+    pages = pages.withColumn("body", F.when(F.col("page_no") < 59_999, body).otherwise("{"))
+    state = JobState(os.path.join(scratch, "state"))
+    for recorded in (["2024.10"], [], []):
+        assert run_pages_job(spark, pages, state) == recorded
+    assert [r.index_name for r in read_report(spark, state).collect()] == ["2024.10"]
+    assert [(r.index_name, r.reason) for r in read_quarantine(spark, state).collect()] == [("00123", "unparsable")]
