@@ -58,7 +58,7 @@ def learned_quality(docs: DataFrame, labels: DataFrame) -> Column:
     """Quality score column for ``docs``, learned from the labelled documents
     that are not held out."""
     known = labels.where(F.col("quality").isNotNull() & ~is_held_out()).select("doc_id", "quality")
-    return quality_score(docs, fit_quality_model(docs.select("doc_id", "text").join(known, "doc_id")))
+    return quality_score(docs, fit_quality_model(docs, known))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
