@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.llm.exact_dedup import exact_duplicates
-from auditflow.llm.mixture import mix_sources
+from auditflow.llm.mixture import mixed_documents
 from auditflow.llm.packing import pack_documents
 from auditflow.llm.quality import ACCEPT
 from auditflow.llm.queries import END_ID, WORD_TOKENIZER, cycled_weights, learned_quality, table
@@ -48,10 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it."""
-    taken = mix_sources(docs, cycled_weights(docs)).groupBy(F.col("doc_id").alias("id")).agg(F.max("repeats").alias("repeats"))
-    taken = saved(taken.where("repeats > 0"), "taken")
-    times = F.explode(F.sequence(F.lit(1), F.col("repeats")))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("id"))).select(*docs.columns, times.alias("_time")).drop("_time")
+    return mixed_documents(docs, cycled_weights(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from auditflow.llm.mixture import mix_sources, water_level
+from auditflow.llm.mixture import mix_sources, mixed_documents, water_level
 from auditflow.llm.shared import with_running_total
 from auditflow.llm.vector_search import top_in_block, top_products
 from tests.llm.corpus import documents
@@ -38,6 +38,9 @@ def test_mix_comes_near_its_targets(spark):
     assert sum(s[2] for s in sums.values()) == pytest.approx(1.5 * total)
     for taken, size, target in sums.values():
         assert target <= 2 * size and abs(taken - target) <= 0.01 * target + 30
+    copies = mixed_documents(docs, weights)
+    assert copies.columns == docs.columns
+    assert {r[0]: r[1] for r in copies.groupBy("doc_id").count().collect()} == {r["doc_id"]: r["repeats"] for r in first if r["repeats"]}
 
 
 def test_running_total_is_the_rank_in_hash_order(spark):
