@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.llm.cutting_stock import cutting_plan
-from auditflow.llm.shared import saved, with_running_total
+from auditflow.llm.shared import saved, whole_texts, with_running_total
 from auditflow.llm.tokenizing import ID_BYTES, id_encoder
 
 CLASS_WIDTH = 16
@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int, ke
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = id_encoder(tokenizer).texts([t or "" for t in batch.column(1).to_pylist()])
+            found = id_encoder(tokenizer).texts(whole_texts(batch.column(1)))
             owner, start, length, crc, total = [], [], [], [], []
             for i, ids in enumerate(found):
                 ids = memoryview(ids + end)

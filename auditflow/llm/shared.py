@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_texts(column: pa.Array) -> Iterator[str]:
+    """The texts of a batch, null as empty; only a few are copied at a time."""
+    for at in range(0, len(column), 64):
+        for text in column.slice(at, 64).to_pylist():
+            yield text or ""
+
+
 def hash_fraction(*keys: str | Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) per row."""
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) / float(1 << 30)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.components import connected_components
-from auditflow.llm.shared import saved
+from auditflow.llm.shared import saved, whole_texts
 
 BITS = 64
 SEED = 42
@@ -59,7 +59,7 @@ def with_fingerprints(docs: DataFrame, key: str, text: str, shingle_words: int)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
+            found = [fingerprint(t, shingle_words) for t in whole_texts(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["id", "fingerprint"])
 
     return rows.mapInArrow(hash_texts, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")

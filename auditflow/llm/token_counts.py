@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditflow.llm.shared import whole_texts
 from auditflow.llm.word_cache import WordCache
 
 # How the byte-level vocabulary splits a text before merging.
@@ -119,7 +120,7 @@ def token_count(text: str | Column, tokenizer: str) -> Column:
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
         counter = token_counter(tokenizer)
-        return pa.array(counter.texts([t or "" for t in column.to_pylist()]), pa.int64())
+        return pa.array(list(counter.texts(whole_texts(column))), pa.int64())
 
     return count(F.col(text) if isinstance(text, str) else text)
 

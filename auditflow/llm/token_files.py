@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditflow.llm.range_coder import decode_block, encode_block
+from auditflow.llm.shared import whole_texts
 from auditflow.llm.tokenizing import ID_BYTES, id_encoder
 
 BLOCK_IDS = 1 << 20
@@ -49,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, v
                 [("part", pa.int32()), ("before", pa.int64()), ("ids", pa.int64()), ("keys", pa.list_(batch.schema[0].type)),
                  ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())]
             )
-            own = encoder.texts([t or "" for t in batch.column(1).to_pylist()])
+            own = encoder.texts(whole_texts(batch.column(1)))
             for one, ids in zip(batch.column(0).to_pylist(), own):
                 keys.append(one)
                 texts.append(ids + end)

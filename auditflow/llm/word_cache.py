@@ -9,7 +9,8 @@ a worker encodes each word once and looks it up afterwards.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import Any
 
 CHUNK = re.compile(r"\s*\S+|\s+")
@@ -23,7 +24,7 @@ class WordCache:
     values of a text.  At most ``limit`` words are remembered."""
 
     def __init__(self, encode: Callable[[list[str]], list[Any]], combine: Callable[[Iterable[Any]], Any],
-                 limit: int = 500_000):
+                 limit: int = 250_000):
         self.encode, self.combine, self.limit = encode, combine, limit
         self.exact: dict[str, Any] = {}
         # Words after a single space, or after none if they start with a line
@@ -32,18 +33,15 @@ class WordCache:
 
     def text(self, text: str) -> Any:
         """The combined value of a whole text."""
-        return self.texts([text])[0]
+        return next(self.texts([text]))
 
-    def texts(self, texts: list[str]) -> list[Any]:
+    def texts(self, texts: Iterable[str]) -> Iterator[Any]:
         """The combined value of each text.  New words are encoded together
         for runs of texts."""
-        found = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            run = texts[at : at + TEXTS_AT_ONCE]
+        for run in batched(texts, TEXTS_AT_ONCE):
             words = [self._words(t) for t in run]
             self._learn(words)
-            found += map(self._combined, run, words)
-        return found
+            yield from map(self._combined, run, words)
 
     @staticmethod
     def _words(text: str) -> list[str]:
