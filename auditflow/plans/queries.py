@@ -127,9 +127,8 @@ def require_fields(
     spark: SparkSession, folder: str, account: str = ACCOUNT, required: tuple[str, ...] = ("host", "message")
 ) -> DataFrame:
     """The rejected side; the valid side is ``operators.filters.require_fields``'s first output."""
-    rows = documents(_term_filter(Tables(spark, folder).log(), account), ["host", "user_name", "message"])
-    _valid, rejected = _require_fields(rows, required)
-    return rejected.select("index_name", "seq", "reason")
+    _valid, rejected = _require_fields(_term_filter(Tables(spark, folder).log(), account), required)
+    return _docs(rejected, "index_name", "seq", "reason")
 
 
 def exclude_known(spark: SparkSession, folder: str, report: str = "unique_actions", account: str = ACCOUNT) -> DataFrame:
@@ -142,9 +141,9 @@ def exclude_known(spark: SparkSession, folder: str, report: str = "unique_action
 
 
 def message_keys(spark: SparkSession, folder: str) -> DataFrame:
-    docs = documents(Tables(spark, folder).log(), ["message"])
-    short = first_sentence("message")
-    return docs.select("index_name", "seq", short.alias("short_message"), action_key(short).alias("action_key"))
+    # Reduced before repeated documents meet, so whole messages are not shuffled.
+    short = Tables(spark, folder).log().withColumn("short_message", first_sentence("message"))
+    return _docs(short, "index_name", "seq", "short_message").withColumn("action_key", action_key("short_message"))
 
 
 def flatten_audit_log(spark: SparkSession, folder: str, indices: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from auditflow.operators.sketches import frequent_items
+from auditflow.operators.stats import approx_distinct_actions_per_host, approx_distinct_hosts_per_index
 
 
 def test_frequent_items_meet_the_error_bounds(spark):
@@ -51,3 +54,13 @@ def test_approx_action_counts_on_stored_events(spark):
     assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
     assert not {k for k, c in exact.items() if c < 0.009 * n} & set(got)
     assert all(abs(est - exact[k]) <= 0.001 * n for k, est in got.items())
+
+
+def test_distinct_estimates_are_near_the_exact_counts(spark):
+    rows = spark.range(30_000).selectExpr("concat('i', id % 3) AS index_name", "concat('h', id % 7000) AS host", "concat('a', id % 9000) AS short_message")
+    for estimate, group, value in ((approx_distinct_hosts_per_index, "index_name", "host"), (approx_distinct_actions_per_host, "host", "short_message")):
+        exact = {r[0]: r[1] for r in rows.groupBy(group).agg(F.count_distinct(value)).collect()}
+        found = {r[0]: r[1] for r in estimate(rows).collect()}
+        assert found.keys() == exact.keys()
+        # In small groups a rare hash collision costs one value.
+        assert all(abs(found[k] - n) <= max(1, 0.05 * n) for k, n in exact.items())
