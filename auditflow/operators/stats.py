@@ -87,8 +87,11 @@ def late_documents(log: DataFrame, lag_hours: int = 24) -> DataFrame:
 
 def duplicate_documents(raw: DataFrame) -> DataFrame:
     """(index_name, seq) pairs delivered more than once, and whether all copies
-    are equal in every column."""
-    whole = F.struct(*[F.col(c) for c in raw.columns])
+    are equal in every column.  Rows are compared by the digest of their JSON
+    form, so no message is shuffled."""
+    # JSON would cut timestamps to milliseconds; as text they stay whole.
+    columns = [F.col(n).cast("string").alias(n) if kind.startswith("timestamp") else F.col(n) for n, kind in raw.dtypes]
+    whole = F.sha2(F.to_json(F.struct(*columns)), 256)
     return (
         raw.groupBy("index_name", "seq")
         .agg(

@@ -28,6 +28,7 @@ from auditflow.operators.filters import (
     with_short_message,
 )
 from auditflow.operators.joins import exclude_known as _exclude_known
+from auditflow.operators.reconciliation import reconcile
 from auditflow.operators.sketches import frequent_items
 from auditflow.plans import jobs, pages_jobs
 from auditflow.plans.tables import Tables
@@ -279,6 +280,15 @@ def repeated_report_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_reconciliation(spark: SparkSession, folder: str, job: str = "unique_actions", account: str = ACCOUNT) -> DataFrame:
+    """Actions in a job's finished indices that its report lacks, and reported
+    ones that the log does not hold."""
+    t = Tables(spark, folder)
+    names = inline_names(finished_indices(t.ledger_lines(), job, distinct=False))
+    reported = report_rows(t.report_history(), job).where(F.col("index_name").isin(names))
+    return reconcile(account_actions(t.log(names), account), key_columns(reported))
+
+
 def pending_indices(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger, listed indices not finished there, in processing order.
     Each job's pending list is computed on its own (the job names are a

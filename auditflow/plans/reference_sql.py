@@ -296,6 +296,16 @@ SELECT s.scroll_id, s.index_name, s.pages, s.declared, coalesce(r.hits_read, 0)
        CASE WHEN s.declared > 0 THEN ((2000 * coalesce(r.hits_read, 0) + s.declared) // (2 * s.declared)) / 10.0 END
          AS percent
 FROM s LEFT JOIN r USING (scroll_id)""",
+    "report_reconciliation": f"""WITH {ACTS},
+fin AS ({_finished('unique_actions')}),
+l AS (SELECT host, short_message, count(*) AS events, min(index_name) AS first_index
+      FROM acts WHERE index_name IN (SELECT index_name FROM fin) GROUP BY 1, 2),
+r AS (SELECT coalesce(host, '') AS host, coalesce(short_message, '') AS short_message, count(*) AS report_rows
+      FROM report_history WHERE report = 'unique_actions' AND index_name IN (SELECT index_name FROM fin) GROUP BY 1, 2)
+SELECT host, short_message,
+       CASE WHEN report_rows IS NULL THEN 'unreported' WHEN events IS NULL THEN 'unlogged' ELSE 'confirmed' END AS status,
+       coalesce(events, 0) AS events, coalesce(report_rows, 0) AS report_rows, first_index
+FROM l FULL JOIN r USING (host, short_message)""",
     "repeated_pages": f"""WITH {PAGES},
 ids AS (SELECT scroll_id, page_no, index_name, list_transform(hits, lambda h: h->>'_id') AS ids FROM pp
         WHERE parsed AND len(hits) > 0),

@@ -10,10 +10,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditflow.plans.audit import LEDGER_JOBS, job_state, run_audit
 from auditflow.plans.incremental import JobState, import_state, read_report, run_job
 from auditflow.plans.tables import Tables
 from auditflow.session import scratch_path
+from auditflow.sinks.events import write_events
 from auditflow.sinks.reports import read_csv, write_csv
+from auditflow.sources.events import read_events
 from auditflow.sources.schemas import REPORT_HISTORY_SCHEMA
 from auditflow.sources.state import inline_names, read_ledger_text
 from auditflow.streaming import streams
@@ -51,6 +54,16 @@ def ledger_after_run(spark: SparkSession, folder: str, ledger: str = "unique_act
     return names.select("index_name", F.col("index_name").isin(processed).alias("new"))
 
 
+def audit_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All five jobs over their pending indices, going on from the earlier
+    reports and ledgers: per job and index, what was read, rejected, written."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "audit_run")
+    for job in LEDGER_JOBS:
+        import_state(spark, t.report_history(), t.ledger_lines(), job, job_state(root, job))
+    return run_audit(spark, t.raw_events(), inline_names(_listing(t)), root)
+
+
 def csv_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows written as a CSV directory and read back as text."""
     rows = Tables(spark, folder).report_history()
@@ -62,9 +75,11 @@ def csv_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replay(spark: SparkSession, folder: str, job: str, batch_size: int, name: str) -> DataFrame:
     """Run a job over consecutive batches of indices in processing order,
-    from an empty ledger; rows carry the number of the run that wrote them."""
-    t = Tables(spark, folder)
-    raw = t.raw_events()
+    from an empty ledger; rows carry the number of the run that wrote them.
+    The events are first laid out by index, so a run reads only its batch."""
+    store = scratch_path(spark, f"{name}-events")
+    write_events(Tables(spark, folder).raw_events(), store)
+    raw = read_events(spark, store)
     state = JobState(scratch_path(spark, name))
     order = inline_names(raw)
     runs = []
