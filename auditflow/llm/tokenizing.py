@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -53,14 +54,16 @@ def _kept_space_words(tokenizer) -> Callable[[list[str]], dict[str, bytes]]:
 
 def _dropped_space_words(tokenizer) -> Callable[[list[str]], dict[str, bytes]]:
     """For tokenizers that drop white space and mark the end of each run of
-    letters or signs: letters end once, a comma or full stop once more."""
+    letters or signs: letters end once, a comma or full stop once more.  Only
+    the normalized word counts, as some letters become a letter and a mark.
+    If the ends are not as many as expected, all words are left out."""
     closes = np.zeros(tokenizer.get_vocab_size(), bool)
     closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def cut(words: list[str]) -> dict[str, bytes]:
         runs = {}
         for w in words:
-            bare = w.strip(" \n").lower()
+            bare = unicodedata.normalize("NFC", w.strip(" \n")).lower()
             if bare.isalpha():
                 runs[w] = 1
             elif bare[-1:] in (",", ".") and bare[:-1].isalpha():
@@ -68,7 +71,8 @@ def _dropped_space_words(tokenizer) -> Callable[[list[str]], dict[str, bytes]]:
         if not runs:
             return {}
         ids = _ids(tokenizer, " ".join(runs))
-        return _slices(ids, list(runs), np.flatnonzero(closes[ids])[np.cumsum(list(runs.values())) - 1] + 1)
+        ends, last = np.flatnonzero(closes[ids]), np.cumsum(list(runs.values()))
+        return _slices(ids, list(runs), ends[last - 1] + 1) if len(ends) == last[-1] else {}
 
     return cut
 

@@ -34,6 +34,14 @@ def test_cached_words_give_the_library_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_letters_that_normalization_splits():
+    # Made-up lines: each first word holds a letter that becomes letter and mark.
+    lines = [f" a{letter}b{end} hello world" for letter in "\u0958\u095f\u09dc\u0a33\u0f43\ufb1d\ufb4e" for end in ("", ",")]
+    library, encoder = Tokenizer.from_file(tokenizer_path(WORD)), id_encoder.__wrapped__(tokenizer_path(WORD))
+    for text, ids in zip(lines, encoder.texts(lines), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_merging_counts_like_the_library(spark):
     library, texts = Tokenizer.from_file(tokenizer_path(BYTE)), made_up_texts() + ["a" * 700, "x" * 30_001]
     for text, n in zip(texts, token_counter(tokenizer_path(BYTE)).texts(texts)):
