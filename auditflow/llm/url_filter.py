@@ -9,19 +9,22 @@ per character is compared with a threshold calibrated on the same URLs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from auditflow.llm.shared import saved
 
 MAX_ORDER = 4
-BUCKET_BITS = 18
 ALPHABET = 128
+DIGITS = str.maketrans("123456789", "000000000")
 CLASSES = ("allow", "block")
+# Addresses are scored in blocks of at most 2**BLOCK_BITS.
+BLOCK_BITS = 12
 # Scores are binned at this width, up to this distance from 0, to calibrate.
 BIN, FURTHEST = 0.01, 10.0
 
@@ -52,88 +55,67 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     )
 
 
-def context_buckets(addresses: list[str]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """For each character of each address (and its end): the address, the
-    buckets of its contexts of 0 to ``MAX_ORDER`` characters, and those of
-    context and character together; last, the addresses' lengths."""
-    lead = "\x01" * MAX_ORDER
-    joined = "".join(lead + a + "\x02" for a in addresses)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    codes = np.where(codes < ALPHABET, codes, codes % 64 + 64).astype(np.uint64)
-    codes = np.where((codes >= ord("0")) & (codes <= ord("9")), ord("0"), codes).astype(np.uint64)
-    lengths = np.array([len(a) + 1 for a in addresses], np.int64)
-    owner = np.repeat(np.arange(len(addresses)), lengths)
-    at = np.arange(len(owner)) + MAX_ORDER * (owner + 1)
-    contexts, grams = [], []
-    context = np.zeros(len(at), np.uint64)
+def character_grams(address: str) -> list[str]:
+    """For each character of an address, and for its end, the character after
+    the ``MAX_ORDER`` characters before it.  All digits count as 0."""
+    padded = "\x01" * MAX_ORDER + address.translate(DIGITS) + "\x02"
+    return [padded[i : i + MAX_ORDER + 1] for i in range(len(address) + 1)]
+
+
+def block_grams(addresses: DataFrame) -> DataFrame:
+    """``block``, ``gram`` and how often the gram occurs in the block's
+    allowed and blocked addresses, for every gram of ``addresses(block,
+    address, verdict)``."""
+
+    @F.arrow_udf("array<string>")
+    def grams(column: pa.Array) -> pa.Array:
+        return pa.array(map(character_grams, column.to_pylist()), pa.list_(pa.string()))
+
+    each = addresses.select("block", "verdict", F.explode(grams("address")).alias("gram"))
+    return each.groupBy("block", "gram").agg(*[F.count_if(F.col("verdict").eqNullSafe(v)).alias(v + "_n") for v in CLASSES])
+
+
+def gram_differences(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``difference``, the log-likelihood of its last character
+    after the others, allowed minus blocked, for every gram counted in
+    ``grams``.  The counts are tables that grow with the addresses."""
+    sums = [F.sum(f"{v}_n").alias(f"{v}_n") for v in CLASSES]
+    whole = grams.groupBy("gram").agg(*sums)
+    ends = F.explode(F.array(*[F.substring("gram", -n, n) for n in range(1, MAX_ORDER + 2)]))
+    counts = saved(whole.select(ends.alias("gram"), *[f"{v}_n" for v in CLASSES]).groupBy("gram").agg(*sums), "grams")
+    context = F.expr("left(gram, length(gram) - 1)").alias("context")
+    contexts = counts.groupBy(context).agg(*[F.sum(f"{v}_n").alias(f"{v}_context") for v in CLASSES])
+    known = saved(counts.withColumn("context", context).join(contexts, "context").drop("context"), "contexts")
+    # Each order leans on the shorter one as if it had been seen twice; an
+    # unseen context leaves the shorter one's estimate.
+    found = None
     for order in range(MAX_ORDER + 1):
-        if order:
-            context = context * np.uint64(ALPHABET) + codes[at - order] + np.uint64(1)
-        contexts.append(_bucket(context * np.uint64(MAX_ORDER + 1) + np.uint64(order)))
-        grams.append(_bucket((context * np.uint64(ALPHABET) + codes[at]) * np.uint64(MAX_ORDER + 1) + np.uint64(order)))
-    return owner, contexts, grams, lengths
-
-
-def _bucket(value: np.ndarray) -> np.ndarray:
-    return ((value * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-
-
-class AddressModel:
-    """Hashed counts of contexts and of contexts with their next character,
-    per class; and the threshold on the difference of the two models."""
-
-    def __init__(self, contexts: np.ndarray, grams: np.ndarray, threshold: float = 0.0):
-        self.contexts, self.grams, self.threshold = contexts, grams, threshold
-
-    def difference(self, addresses: list[str]) -> np.ndarray:
-        """Log-likelihood per character, accepted minus rejected."""
-        if not addresses:
-            return np.zeros(0)
-        owner, contexts, grams, lengths = context_buckets(addresses)
-        bits = []
-        for k in range(len(CLASSES)):
-            p = np.full(len(owner), 1 / ALPHABET)
-            # Each order leans on the shorter one as if it had been seen
-            # twice; an unseen context leaves the shorter one's estimate.
-            for context, gram in zip(contexts, grams):
-                total = np.maximum(self.contexts[k][context], self.grams[k][gram])
-                p = (self.grams[k][gram] + 2.0 * p) / (total + 2.0)
-            bits.append(np.bincount(owner, np.log(p), len(addresses)))
-        return (bits[0] - bits[1]) / lengths
-
-
-def fit_address_model(labelled: DataFrame) -> AddressModel | None:
-    """Learn from every row of ``labelled(address, verdict)``; None unless
-    both verdicts occur.  The counts have a fixed size whatever the input."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((len(CLASSES), 2, 1 << BUCKET_BITS), np.int64)
-        for batch in batches:
-            addresses, verdicts = (c.to_pylist() for c in batch.columns)
-            for k, verdict in enumerate(CLASSES):
-                if own := [a for a, v in zip(addresses, verdicts) if v == verdict]:
-                    _, contexts, grams, _ = context_buckets(own)
-                    for kind, buckets in ((0, contexts), (1, grams)):
-                        table[k, kind] += np.bincount(np.concatenate(buckets), minlength=1 << BUCKET_BITS)
-        used = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table.ravel()[used])], ["cell", "n"])
-
-    counts = labelled.select("address", "verdict").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = counts.toPandas()
-    table = np.zeros(len(CLASSES) * 2 << BUCKET_BITS)
-    table[found["cell"]] = found["n"]
-    table = table.reshape(len(CLASSES), 2, -1)
-    if not table.any(axis=(1, 2)).all():
-        return None
-    model = AddressModel(table[:, 0], table[:, 1])
-    bins = (
-        labelled.select("verdict", F.round(address_score(labelled, model) / BIN).cast("int").alias("bin"))
-        .groupBy("verdict", "bin")
-        .count()
-        .collect()
-    )
-    model.threshold = calibrated_threshold({(r[0], r[1]): r[2] for r in bins})
-    return model
+        longer = known.where(F.length("gram") == order + 1)
+        if found is None:
+            longer = longer.select("*", *[F.lit(1 / ALPHABET).alias(f"{v}_shorter") for v in CLASSES])
+        else:
+            shorter = found.select(F.col("gram").alias("end"), *[F.col(v).alias(f"{v}_shorter") for v in CLASSES])
+            longer = longer.join(shorter, F.substring("gram", -order, order) == F.col("end"))
+        found = longer.select(
+            "gram", *[((F.col(f"{v}_n") + 2 * F.col(f"{v}_shorter")) / (F.col(f"{v}_context") + 2)).alias(v) for v in CLASSES]
+        )
+    return found.select("gram", (F.log(CLASSES[0]) - F.log(CLASSES[1])).alias("difference"))
+
+
+def with_scores(addresses: DataFrame) -> DataFrame:
+    """Add ``score``, the length-normalised log-likelihood difference of
+    ``address``, learned from the rows with a ``verdict``.  Rows meet the
+    grams they need block by block, so a frequent gram is sent once a block."""
+    grams = saved(block_grams(addresses), "block-grams")
+    needed = grams.select("block", "gram").join(gram_differences(grams), "gram")
+
+    def score(rows: pa.Table, values: pa.Table) -> pa.Table:
+        difference = dict(zip(values.column("gram").to_pylist(), values.column("difference").to_pylist()))
+        scores = [sum(map(difference.__getitem__, character_grams(a))) / (len(a) + 1) for a in rows.column("address").to_pylist()]
+        return rows.append_column("score", pa.array(np.clip(scores, -FURTHEST, FURTHEST), pa.float64()))
+
+    schema = StructType([*addresses.schema, StructField("score", DoubleType())])
+    return addresses.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(score, schema)
 
 
 def calibrated_threshold(bins: dict[tuple[str, int], int]) -> float:
@@ -149,17 +131,6 @@ def calibrated_threshold(bins: dict[tuple[str, int], int]) -> float:
     return float(best[len(best) // 2] - 0.5) * BIN
 
 
-def address_score(frame: DataFrame, model: AddressModel, address: str = "address") -> Column:
-    """Column with the length-normalised log-likelihood difference."""
-    shared = frame.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def score(column: pa.Array) -> pa.Array:
-        return pa.array(np.clip(shared.value.difference(column.to_pylist()), -FURTHEST, FURTHEST), pa.float64())
-
-    return score(F.col(address))
-
-
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
     """One row per page: ``key``, ``host``, ``path``, ``rule`` (null if none
     fits), ``verdict`` (``allow`` or ``block``) and ``score``, the models'
@@ -168,16 +139,21 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", u
     allowed with a null score."""
     parts = pages.select(F.col(key).alias("id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     found = fitting_rule(F.col("host"), F.col("path"), rules)
+    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
     parts = saved(
-        parts.select("*", F.concat("host", "path").alias("address"), found.alias("found")).select("*", "found.rule", "found.verdict").drop("found"),
+        parts.select("*", F.concat("host", "path").alias("address"), found.alias("found"), block.alias("block"))
+        .select("*", "found.rule", "found.verdict")
+        .drop("found"),
         "addresses",
     )
-    model = fit_address_model(parts.where("rule is not null"))
-    if model is None:
+    threshold = 0.0
+    if parts.where("verdict is not null").select("verdict").distinct().count() < len(CLASSES):
         judged = parts.withColumn("score", F.lit(None).cast("double"))
     else:
-        judged = parts.withColumn("score", F.when(F.col("rule").isNull() & (F.col("host") != ""), address_score(parts, model)))
-    threshold = model.threshold if model else 0.0
+        scored = saved(with_scores(parts), "scores")
+        bins = scored.where("verdict is not null").groupBy("verdict", F.round(F.col("score") / BIN).cast("int")).count().collect()
+        threshold = calibrated_threshold({(r[0], r[1]): r[2] for r in bins})
+        judged = scored.withColumn("score", F.when(F.col("rule").isNull() & (F.col("host") != ""), F.col("score")))
     by_model = F.when(F.col("score") < threshold, "block").otherwise("allow")
     return judged.select(
         F.col("id").alias(key), "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "score"
