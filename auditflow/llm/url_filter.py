@@ -134,7 +134,7 @@ def calibrated_threshold(bins: dict[tuple[str, int], int]) -> float:
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", url: str = "url") -> DataFrame:
     """One row per page: ``key``, ``host``, ``path``, ``rule`` (null if none
     fits), ``verdict`` (``allow`` or ``block``) and ``score``, the models'
-    difference for pages without a rule.  Pages without a host, and all
+    difference for pages without a rule.  Pages without host and path, and all
     pages without a rule if the rules give no examples of both verdicts, are
     allowed with a null score."""
     parts = pages.select(F.col(key).alias("id"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
@@ -153,7 +153,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", u
         scored = saved(with_scores(parts), "scores")
         bins = scored.where("verdict is not null").groupBy("verdict", F.round(F.col("score") / BIN).cast("int")).count().collect()
         threshold = calibrated_threshold({(r[0], r[1]): r[2] for r in bins})
-        judged = scored.withColumn("score", F.when(F.col("rule").isNull() & (F.col("host") != ""), F.col("score")))
+        judged = scored.withColumn("score", F.when(F.col("rule").isNull() & (F.col("address") != ""), F.col("score")))
     by_model = F.when(F.col("score") < threshold, "block").otherwise("allow")
     return judged.select(
         F.col("id").alias(key), "host", "path", "rule", F.coalesce("verdict", by_model).alias("verdict"), "score"
