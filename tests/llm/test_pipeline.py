@@ -23,3 +23,11 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, scratch):
 
     packed = corpus_pipeline.run(spark, scratch).groupBy("doc_id").count().collect()
     assert {r[0] for r in packed} <= set(range(100)) and max(r[1] for r in packed) == 2
+
+
+def test_only_the_copies_of_a_repeated_id_go(spark, scratch):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, words=80) for _ in range(3))
+    docs = documents(spark, [(1, a), (2, a), (2, b), (None, a), (None, c), (None, c)])
+    for stage, left in ((corpus_pipeline.drop_exact_copies, [a, b, c]), (corpus_pipeline.drop_near_copies, [a, b, c, c])):
+        assert sorted(r["text"] for r in stage(spark, docs, scratch).collect()) == sorted(left), stage.__name__
