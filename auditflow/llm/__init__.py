@@ -13,4 +13,7 @@ Each module holds one operator with a general interface over any DataFrame;
 * ``vector_search``   exact top-k inner products
 * ``packing``         packing token sequences by cutting-stock patterns
 * ``token_counts``    byte-level BPE token counts
+* ``source_audit``    how the words of sources differ
+* ``line_dedup``      dropping lines that earlier documents hold
+* ``token_alignment`` matching tokens of two vocabularies
 """

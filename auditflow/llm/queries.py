@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from auditflow.llm.exact_dedup import exact_duplicates
 from auditflow.llm.language_id import fit_language_model, predict_language
+from auditflow.llm.line_dedup import drop_repeated_lines
 from auditflow.llm.mixture import mix_sources
 from auditflow.llm.packing import pack_documents
 from auditflow.llm.quality import ACCEPT, fit_quality_model, quality_score
 from auditflow.llm.simhash import simhash_groups
+from auditflow.llm.source_audit import audit_sources
+from auditflow.llm.token_alignment import align_tokens
 from auditflow.llm.token_counts import count_tokens
 from auditflow.llm.token_files import read_token_files, write_token_files
 from auditflow.llm.tokenizing import tokenizer_path
@@ -26,6 +29,7 @@ from auditflow.session import scratch_path
 
 BYTE_TOKENIZER, BYTE_VOCABULARY = "byte_bpe_50k.json", 50257
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 
 URL_RULES = [
@@ -117,3 +121,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and which exceed 512."""
     return count_tokens(table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the words of each source differ from those of the language's others."""
+    return audit_sources(table(spark, folder, "documents"))
+
+
+def first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier one holds, as a digest."""
+    kept = drop_repeated_lines(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document; the groups
+    as a digest, empty where there are no tokens."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs = table(spark, folder, "documents")
+    found = align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER), groups=digest)
+    return found.withColumnRenamed("groups", "groups_sha256")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def whole_texts(column: pa.Array) -> Iterator[str]:
             yield text or ""
 
 
+def text_slices(batch: pa.RecordBatch, text: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in pieces of about ``size`` bytes of the column ``text``; no
+    text is cut."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    piece = np.cumsum(lengths, dtype=np.int64) // size
+    ends = (np.flatnonzero(np.diff(piece, append=-1)) + 1).tolist()
+    for start, end in zip([0, *ends], ends):
+        yield batch.slice(start, end - start)
+
+
 def hash_fraction(*keys: str | Column) -> Column:
     """A repeatable pseudo-random number in [0, 1) per row."""
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) / float(1 << 30)

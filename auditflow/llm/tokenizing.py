@@ -78,14 +78,16 @@ def _dropped_space_words(tokenizer) -> Callable[[list[str]], dict[str, bytes]]:
 
 
 @functools.lru_cache(maxsize=1)
-def id_encoder(path: str) -> WordCache:
+def id_encoder(path: str, read_specials: bool = True) -> WordCache:
     """Texts to their ids, as little-endian unsigned 32-bit integers; no
-    special tokens are added.  Kept per worker process and file."""
+    special tokens are added.  Their strings in a text are read as them, or as
+    plain text if ``read_specials`` is false.  Kept per worker process and file."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    tokenizer.encode_special_tokens = not read_specials
 
     words_of = _kept_space_words if tokenizer.encode(" ", add_special_tokens=False).ids else _dropped_space_words
     cut_together = words_of(tokenizer)
