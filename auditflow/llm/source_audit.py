@@ -24,6 +24,7 @@ from auditflow.llm.shared import saved, text_slices
 NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 # Rows of counts that a task gathers before it adds them up.
 GATHERED_ROWS = 1 << 22
+MATRIX_CELLS = 1 << 22  # terms times sources that are compared at a time
 COUNTS = ["lang", "source", "term", "count", "docs"]
 
 
@@ -161,34 +162,37 @@ def shard_parts(counts: np.ndarray, totals: np.ndarray, terms: np.ndarray, top:
 
 
 def compared(shards: DataFrame, top: int) -> DataFrame:
-    """Each shard's part of the audit, from ``lang``, ``counts``, ``vocabulary``
-    (kept terms of the language) and ``totals``, an array of ``(source, used)``."""
+    """What the terms of each language add to its audit, from ``lang``,
+    ``counts``, ``vocabulary`` (kept terms of the language) and ``totals``, an
+    array of ``(source, used)``.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, counts, vocabulary, totals in zip(*(c for c in batch.columns)):
-                totals = {t["source"]: t["used"] for t in totals.as_py()}
-                names, used = list(totals), np.array([*totals.values()], np.int64)
-                rows = unpacked(counts.as_buffer())
-                source, term = (rows[c].combine_chunks() for c in ("source", "term"))
-                term = term.dictionary_encode()
-                place = {name: i for i, name in enumerate(names)}
-                # The dictionary may name sources of other languages as well.
-                column = np.array([place.get(n, -1) for n in source.dictionary.to_pylist()], np.int64)
-                matrix = np.zeros((len(term.dictionary), len(names)), np.int64)
-                matrix[term.indices.to_numpy(), column[source.indices.to_numpy()]] = rows["count"].to_numpy()
-                total = np.maximum(np.append(used, used.sum()) + vocabulary.as_py(), 1)
-                found = list(shard_parts(matrix, total, np.array(term.dictionary.to_pylist(), object), top))
-                columns = [
-                    [lang.as_py()] * len(found), [names[s] for s, *_ in found], ["pair" if o >= 0 else "term" for _, o, *_ in found],
-                    [names[o] if o >= 0 else t for _, o, t, _ in found],
-                ]
-                values = pa.array([v for *_, v in found], pa.int64())
-                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns), values], ["lang", "source", "part", "item", "value"])
-
-    return shards.select("lang", "counts", "vocabulary", "totals").mapInArrow(
-        compare, "lang string, source string, part string, item string, value long"
-    )
+    Shards are put together to as few matrices as ``MATRIX_CELLS`` allows,
+    since each matrix gives a row for every pair of sources and typical term.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        lang, vocabulary, totals = (rows[c][0].as_py() for c in ("lang", "vocabulary", "totals"))
+        names, used = [t["source"] for t in totals], np.array([t["used"] for t in totals], np.int64)
+        counts = pa.concat_tables(unpacked(value.as_buffer()) for value in rows["counts"]).unify_dictionaries().combine_chunks()
+        source, term = counts["source"].combine_chunks(), counts["term"].combine_chunks().dictionary_encode()
+        place = {name: i for i, name in enumerate(names)}
+        # The dictionary may name sources of other languages as well.
+        column = np.array([place.get(n, -1) for n in source.dictionary.to_pylist()], np.int64)
+        matrix = np.zeros((len(term.dictionary), len(names)), np.int64)
+        matrix[term.indices.to_numpy(), column[source.indices.to_numpy()]] = counts["count"].to_numpy()
+        total = np.maximum(np.append(used, used.sum()) + vocabulary, 1)
+        found = list(shard_parts(matrix, total, np.array(term.dictionary.to_pylist(), object), top))
+        return pa.table({
+            "lang": pa.array([lang] * len(found), pa.string()),
+            "source": pa.array([names[s] for s, *_ in found], pa.string()),
+            "part": pa.array(["pair" if o >= 0 else "term" for _, o, *_ in found], pa.string()),
+            "item": pa.array([names[o] if o >= 0 else t for _, o, t, _ in found], pa.string()),
+            "value": pa.array([v for *_, v in found], pa.int64()),
+        })
+
+    matrices = F.ceil(F.col("vocabulary") * F.size("totals") / MATRIX_CELLS)
+    dealt = shards.select("lang", "counts", "vocabulary", "totals", F.pmod(F.xxhash64("counts"), F.greatest(matrices, F.lit(1))).alias("matrix"))
+    return dealt.groupBy("lang", "matrix").applyInArrow(compare, "lang string, source string, part string, item string, value long")
 
 
 def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", text: str = "text", min_docs: int = 3,
