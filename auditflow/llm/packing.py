@@ -14,14 +14,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.llm.cutting_stock import cutting_plan
 from auditflow.llm.shared import saved, whole_texts, with_running_total
 from auditflow.llm.tokenizing import ID_BYTES, id_encoder
 
-CLASS_WIDTH = 16
+# The program counts in units of so many tokens: the largest that waste no more
+# than MAX_WASTE of all tokens when every piece is rounded up to whole units.
+UNITS = (16, 8, 4, 2, 1)
+MAX_WASTE = 0.01
+# Classes of longer pieces are wider than a unit: pieces below so many tokens
+# have at least this width, all others 16.
+CLASS_WIDTHS = {128: 1, 256: 2, 512: 4, 1024: 8}
+
+
+def packing_unit(lengths: dict[int, int]) -> int:
+    """The unit for a histogram of piece lengths."""
+    allowed = MAX_WASTE * sum(length * n for length, n in lengths.items())
+    return next((u for u in UNITS if sum(-length % u * n for length, n in lengths.items()) <= allowed), 1)
+
+
+def class_size(length: Column, unit: int) -> Column:
+    """The greatest length in a piece's class."""
+    width = F.lit(16)
+    for edge in sorted(CLASS_WIDTHS, reverse=True):
+        width = F.when(length < edge, max(unit, CLASS_WIDTHS[edge])).otherwise(width)
+    return (F.ceil(length / width) * width).cast("int")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, sequence: int, key: str, text: str) -> DataFrame:
@@ -58,18 +78,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, sequence: int =
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``
     in the sequence.  Null texts count as empty and hold only ``end_id``;
     rows that repeat a document are packed each on its own.  ``sequence``
-    must be a multiple of ``CLASS_WIDTH``.
+    must be a multiple of 16.
     """
-    if sequence % CLASS_WIDTH:
-        raise ValueError(f"sequence must be a multiple of {CLASS_WIDTH}")
-    pieces = token_pieces(docs, tokenizer, end_id, sequence, key, text)
-    pieces = saved(pieces.withColumn("size", F.ceil(F.col("length") / CLASS_WIDTH).cast("int")), "pieces")
+    if sequence % UNITS[0]:
+        raise ValueError(f"sequence must be a multiple of {UNITS[0]}")
+    pieces = saved(token_pieces(docs, tokenizer, end_id, sequence, key, text), "pieces")
+    # At most one row per possible length of a piece.
+    unit = packing_unit({r[0]: r[1] for r in pieces.groupBy("length").count().collect()})
+    pieces = pieces.withColumn("size", (class_size(F.col("length"), unit) / unit).cast("int"))
     demand = {r[0]: r[1] for r in pieces.groupBy("size").count().collect()}
 
     # For each class, the ranks a pattern takes: from ``first`` on, ``each``
     # per sequence, the sequences counted from ``sequence_from``.
     ranges, next_rank, next_sequence = [], dict.fromkeys(demand, 0), 0
-    for times, pattern in cutting_plan(demand, sequence // CLASS_WIDTH):
+    for times, pattern in cutting_plan(demand, sequence // unit):
         for size, each in pattern.items():
             ranges.append((size, next_rank[size], next_rank[size] + times * each, each, next_sequence))
             next_rank[size] += times * each

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from auditflow.llm.cutting_stock import cutting_plan
@@ -123,3 +124,14 @@ def test_packed_sequences(spark):
             end += length
         assert end <= 4096
     assert len(sequences) <= sum(map(len, ids.values())) / 4096 * 1.03 + 1
+
+
+@pytest.mark.parametrize("words", [3, 16, 32, 100])
+def test_short_documents_leave_little_padding(spark, words):
+    # With the end id, each made-up document has ``words + 1`` tokens.
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit(" ".join(["the"] * words)).alias("text"))
+    found = pack_documents(docs, tokenizer_path(WORD), 2).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    rows = found.collect()
+    tokens = 20_000 * (words + 1)
+    assert sum(r["n"] for r in rows) == tokens and all(r["n"] == r["end"] <= 4096 for r in rows)
+    assert len(rows) * 4096 <= tokens * 1.03 + 4096
