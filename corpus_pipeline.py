@@ -25,10 +25,12 @@ from auditflow.llm.tokenizing import tokenizer_path
 
 def without(docs: DataFrame, dropped: DataFrame, mark: Column) -> DataFrame:
     """``docs`` but for the rows whose ``doc_id`` and ``mark``, a value made
-    from the text, are in ``dropped(id, mark)``; null ids equal each other."""
+    from the text, are in ``dropped(id, mark)``; null ids equal each other.
+    The texts are sorted to meet the list however short it is, so that a corpus
+    that outgrows a broadcast does not behave differently."""
     rows, gone = docs.withColumn("_mark", mark), saved(dropped, "dropped")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_mark") == F.col("mark"))
-    return rows.join(gone.toDF("id", "mark"), same, "left_anti").select(docs.columns)
+    return rows.join(gone.toDF("id", "mark").hint("merge"), same, "left_anti").select(docs.columns)
 
 
 def fingerprint_digits(text: Column) -> Column:
