@@ -61,19 +61,6 @@ PAGE_TABLE_SCHEMA = T.StructType(
     ]
 )
 
-# The JSON search response held in a page body.  ``host`` is a VARIANT so a
-# hit whose host is a string, number or list instead of an object is told
-# apart from a missing or null host without failing the whole page.
-CORRUPT_COLUMN = "_corrupt_record"
-RESPONSE_DDL = (
-    "_scroll_id STRING, took BIGINT, "
-    "hits STRUCT<total: STRUCT<value: BIGINT>, "
-    "hits: ARRAY<STRUCT<_index: STRING, _id: STRING, _score: DOUBLE, "
-    "_source: STRUCT<host: VARIANT, message: STRING, "
-    "winlog: STRUCT<event_data: STRUCT<SubjectUserName: STRING>>>>>>, "
-    f"{CORRUPT_COLUMN} STRING"
-)
-
 INDEX_CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("index_name", T.StringType()),

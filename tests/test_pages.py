@@ -111,7 +111,37 @@ def test_bad_bodies_are_those_that_are_not_json(spark):
     parsed = parse_pages(pages)
     assert {r.body: r.parsed for r in parsed.collect()} == BODIES
     plan = parsed.where("parsed and not host_fault").selectExpr("explode(hits)")._jdf.queryExecution().optimizedPlan()
-    assert plan.toString().count("parseJson") == 1
+    assert plan.toString().count("from_json(ArrayType(StructType") == 1
+
+
+def test_every_valid_page_gives_its_hits(spark, scratch):
+    # Made-up pages: repeated keys, a very long number, deep nesting, a total
+    # that is no object.
+    repeated = '{"took":1,"took":2,"hits":{"hits":[],"total":{"value":1},"hits":[{"_id":"old","_id":"a","_source":{"host":{"name":"x","name":"h"}}}]}}'
+    number = '{"hits":{"hits":[{"_id":"b","n":%s,"_source":{"host":{"name":"h","load":-1.%s}}}]}}' % ("9" * 1200, "3" * 1200)
+    nested = '{"hits":{"total":7,"hits":[{"_id":"c","x":%s1%s,"_source":{"host":{"name":"h"}}}]}}' % ("[" * 900, "]" * 900)
+    odd_host = '{"hits":{"hits":[{"_id":"d","_source":{"host":"{h"}}]}}'
+    bodies = [repeated, number, nested, odd_host, repeated[:-1], number[:-2]]
+    pages = [("s", i, f"i{i}", T, body) for i, body in enumerate(bodies)]
+    f = folder_with(spark, scratch, pages)
+    assert {(r.doc_id, r.host) for r in queries.unnest_hits(spark, f).collect()} == {("a", "h"), ("b", "h"), ("c", "h"), ("d", None)}
+    assert {(r.page_no, r.reason) for r in queries.bad_pages(spark, f).collect()} == {(3, "host_not_object"), (4, "unparsable"), (5, "unparsable")}
+
+
+def test_pages_beyond_128_mb(spark, scratch):
+    from auditflow.sources.pages import page_faults, parse_pages, unnest_hits
+
+    start, end = json.dumps(hit(1, message="@")).split("@")
+    one = F.concat(F.lit(start), F.repeat(F.lit("long text "), 1410), F.lit(end))
+    body = F.concat(F.lit('{"hits":{"total":{"value":10000},"hits":['), F.array_join(F.array_repeat(one, 10_000), ","), F.lit("]}}"))
+    whole = spark.range(1).selectExpr("'s' scroll_id", "0 page_no", "'i' index_name").withColumn("body", body)
+    whole.write.parquet(f"{scratch}/large")
+    whole = spark.read.parquet(f"{scratch}/large")
+    cut = whole.withColumn("body", F.expr("substring(body, 1, length(body) - 1)"))
+    assert whole.select(F.octet_length("body")).first()[0] > 141_000_000
+    parsed = parse_pages(whole)
+    assert unnest_hits(parsed).where("host = 'h1' and length(message) = 14100").count() == 10_000
+    assert [r.reason for r in page_faults(parse_pages(cut)).select("reason").collect()] == ["unparsable"]
 
 
 def test_runs_over_very_many_pages(spark, scratch):
