@@ -7,7 +7,10 @@
     python -m auditflow query index_summary --tables /data/audit [--limit 50]
 
 ``run`` processes the indices missing from the job folder's ledger, commits
-the report and then the ledger, and prints the indices it recorded.  ``audit``
+the report and then the ledger, and prints the indices it recorded.  The host
+inventory has no ledger: each run covers all indices and replaces the last one,
+text report included.  With ``--known``, actions of an earlier CSV report are not
+reported again.  ``audit``
 does so for every job and writes the text host report as well.  ``store``
 writes events in ``index_name=`` folders, of which a run opens only those it
 needs.
@@ -22,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.plans import queries, runs
-from auditflow.plans.audit import INVENTORY, LEDGER_JOBS, run_audit
+from auditflow.plans.audit import INVENTORY, LEDGER_JOBS, run_audit, write_host_inventory
 from auditflow.plans.incremental import JobState, run_job
-from auditflow.plans.pages_jobs import run_pages_job
+from auditflow.plans.pages_jobs import run_pages_job, write_host_inventory_from_pages
 from auditflow.session import build_session
 from auditflow.sinks.events import write_events
+from auditflow.sinks.reports import read_csv_report_keys
 from auditflow.sources.events import read_events
 from auditflow.sources.pages import read_pages
 from auditflow.sources.state import inline_names, read_index_catalog
@@ -41,6 +45,7 @@ def parse(argv: list[str] | None) -> argparse.Namespace:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--events", help="stored events (Parquet folder or file)")
     source.add_argument("--pages", help="exported search response pages (Parquet)")
+    run.add_argument("--known", help="CSV report whose actions are known already")
 
     audit = sub.add_parser("audit", help="incremental run of all jobs, with the host report")
     audit.add_argument("--events", required=True, help="stored events (Parquet folder or file)")
@@ -86,17 +91,29 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "store":
         write_events(read_events(spark, args.events), args.out)
         return 0
-    if args.command == "run" and args.pages:
-        done = run_pages_job(spark, read_pages(spark, args.pages), JobState(args.state), args.account, args.job, args.label)
+    state = JobState(args.state)
+    if args.command == "run":
+        known = read_csv_report_keys(spark, args.known) if args.known else None
+        if args.pages:
+            pages = read_pages(spark, args.pages)
+            if args.job == INVENTORY:
+                done = write_host_inventory_from_pages(pages, state, args.account)
+            else:
+                done = run_pages_job(spark, pages, state, args.account, args.job, args.label, known)
+        else:
+            events = read_events(spark, args.events)
+            indices = listing(spark, args.catalog, events)
+            if args.job == INVENTORY:
+                done = inline_names(indices)
+                write_host_inventory(events, state, done, args.account)
+            else:
+                done = run_job(spark, args.job, events, state, indices, None, args.account, args.label, known)
     else:
         events = read_events(spark, args.events)
-        indices = listing(spark, args.catalog, events)
-        if args.command == "audit":
-            summary = run_audit(spark, events, inline_names(indices), args.state, args.account, args.label)
-            for row in summary.orderBy("job", "index_name").collect():
-                print(*row, sep="\t")
-            return 0
-        done = run_job(spark, args.job, events, JobState(args.state), indices, None, args.account, args.label)
+        summary = run_audit(spark, events, inline_names(listing(spark, args.catalog, events)), args.state, args.account, args.label)
+        for row in summary.orderBy("job", "index_name").collect():
+            print(*row, sep="\t")
+        return 0
     print("\n".join(done) if done else "nothing to do")
     return 0
 

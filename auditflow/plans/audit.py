@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from auditflow.operators.filters import term_filter
 from auditflow.operators.stats import documents_per_index
 from auditflow.plans import jobs
-from auditflow.plans.incremental import JobState, read_quarantine, read_report, run_job, write_quarantine
-from auditflow.sinks.reports import replace_report, write_host_report
+from auditflow.plans.incremental import JobState, read_quarantine, read_report, replace_host_inventory, run_job
 from auditflow.sources.events import flatten_log, select_indices
 
 LEDGER_JOBS = ("new_action_events", "unique_actions", "unique_actions_per_index", "action_catalog")
@@ -30,14 +29,11 @@ def job_state(root: str, job: str) -> JobState:
     return JobState(os.path.join(root, job))
 
 
-def write_host_inventory(spark: SparkSession, raw_events: DataFrame, state: JobState, indices: Sequence[str],
-                         account: str = "sa") -> None:
+def write_host_inventory(raw_events: DataFrame, state: JobState, indices: Sequence[str], account: str = "sa") -> None:
     """Replace the host report, as rows and as text, and the quarantine of
     events without a host name."""
     hosts, rejected = jobs.host_inventory(flatten_log(select_indices(raw_events, indices)), account)
-    write_quarantine(rejected, indices, state)
-    replace_report(hosts.withColumn("placeholder", F.lit(False)), state.report)
-    write_host_report(jobs.host_report_lines(read_report(spark, state), account), os.path.join(state.root, "hosts"))
+    replace_host_inventory(hosts, rejected, state, account, ("index_name", "seq"))
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +60,7 @@ def run_audit(spark: SparkSession, raw_events: DataFrame, indices: Sequence[str]
         done = run_job(spark, job, raw_events, job_state(root, job), batch=indices, account=account, label=label)
         processed += [(job, name) for name in done]
     if indices:
-        write_host_inventory(spark, raw_events, job_state(root, INVENTORY), indices, account)
+        write_host_inventory(raw_events, job_state(root, INVENTORY), indices, account)
         processed += [(INVENTORY, name) for name in indices]
 
     runs = spark.createDataFrame(processed, "job string, index_name string")

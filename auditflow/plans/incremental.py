@@ -26,13 +26,13 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.operators.joins import exclude_known
 from auditflow.plans import jobs
-from auditflow.sinks.reports import append_ledger, read_csv_report, write_csv_report, write_report
+from auditflow.sinks.reports import append_ledger, replace_csv_report, replace_report, write_host_report, write_report
 from auditflow.sources.events import flatten_log, select_indices
 from auditflow.sources.state import (
     history_action_keys,
@@ -89,6 +89,15 @@ def read_report(spark: SparkSession, state: JobState, indices: Sequence[str] | N
     return _read(spark, state.report, REPORT_SCHEMA, indices)
 
 
+def read_report_keys(spark: SparkSession, state: JobState, indices: Sequence[str] | None = None,
+                     known: DataFrame | None = None) -> DataFrame | None:
+    """Distinct (host, short message) of a job's report, null read as '',
+    together with the keys ``known`` from elsewhere."""
+    rows = read_report(spark, state, indices)
+    found = [keys for keys in (known, None if rows is None else key_columns(rows)) if keys is not None]
+    return reduce(DataFrame.unionByName, found).distinct() if found else None
+
+
 def committed_report(spark: SparkSession, state: JobState) -> DataFrame | None:
     """The report as later runs see it: rows of indices in the ledger."""
     return read_report(spark, state, inline_names(read_ledger_text(spark, state.ledger, distinct=False)))
@@ -111,12 +120,11 @@ def write_quarantine(rejected: DataFrame, indices: Sequence[str], state: JobStat
     write_report(_with_placeholders(rejected.sparkSession, rejected, indices), state.quarantine)
 
 
-def commit_report(spark: SparkSession, job: str, rows: DataFrame, state: JobState, finished: Sequence[str],
-                  pending: Sequence[str], label: str) -> None:
+def commit_report(spark: SparkSession, job: str, rows: DataFrame, state: JobState, pending: Sequence[str], label: str) -> None:
     """Write the report of the ``pending`` indices, then record them.
 
-    The CSV export is written anew from the committed report: it is one row
-    per reported action, and stale rows of a stopped run cannot survive.
+    In the CSV export the folders of the ``pending`` indices are replaced, also
+    where a stopped run left rows that are gone now; no other index is written.
     """
     rows = _with_placeholders(spark, rows, pending)
     if job == "action_catalog":
@@ -124,10 +132,20 @@ def commit_report(spark: SparkSession, job: str, rows: DataFrame, state: JobStat
     else:
         write_report(rows, state.report)
     if job in CSV_JOBS:
-        write_csv_report(read_report(spark, state, [*finished, *pending]), state.csv, mode="overwrite")
+        replace_csv_report(read_report(spark, state, pending), pending, state.csv)
     append_ledger(spark, pending, state.ledger)
 
 
+def replace_host_inventory(hosts: DataFrame, rejected: DataFrame, state: JobState, account: str, order: Sequence[str]) -> None:
+    """Write a complete host inventory in place of the last one: its rows, the
+    rejected ones and the text report, whose lines follow ``order``."""
+    spark = hosts.sparkSession
+    replace_report(rejected.withColumn("placeholder", F.lit(False)), state.quarantine)
+    replace_report(hosts.withColumn("placeholder", F.lit(False)), state.report)
+    written = spark.read.schema(hosts.schema).parquet(state.report)
+    write_host_report(jobs.host_report_lines(written, account, order), os.path.join(state.root, "hosts"))
+
+
 def pending_indices(spark: SparkSession, listing: DataFrame, state: JobState) -> list[str]:
     """Listed indices not yet in the ledger, in processing order."""
     finished = read_ledger_text(spark, state.ledger, distinct=False)
@@ -144,13 +162,15 @@ def run_job(
     batch: Sequence[str] | None = None,
     account: str = "sa",
     label: str = "collector-01",
+    known: DataFrame | None = None,
 ) -> list[str]:
     """Run one job over its pending indices and commit.  Returns the names
     recorded in the ledger by this run ([] when there was nothing to do).
 
     ``raw_events`` is the (unfiltered) stored event table; ``listing`` the
     cluster's index list, by default the indices present in the events;
-    ``batch`` restricts the run to some of the pending indices.
+    ``batch`` restricts the run to some of the pending indices; ``known`` holds
+    (host, short message) keys reported elsewhere, which are not repeated.
     """
     finished = inline_names(read_ledger_text(spark, state.ledger, distinct=False))
     if batch is not None:
@@ -163,20 +183,14 @@ def run_job(
     if not pending:
         return []
     log = flatten_log(select_indices(raw_events, indices=pending))
-    history = read_report(spark, state, finished)
+    reported = read_report_keys(spark, state, finished, known)
 
     if job == "action_catalog":
-        known = None if history is None else history_action_keys(history)
-        result, rejected = jobs.action_catalog(log, known, account, label)
-        write_quarantine(rejected, pending, state)
-    elif job == "host_inventory":
-        result, rejected = jobs.host_inventory(log, account)
-        if history is not None:
-            result = exclude_known(result, history, ["host"])
+        result, rejected = jobs.action_catalog(log, None if reported is None else history_action_keys(reported), account, label)
         write_quarantine(rejected, pending, state)
     else:
-        result = jobs.JOBS[job](log, None if history is None else key_columns(history), account)
-    commit_report(spark, job, result, state, finished, pending, label)
+        result = jobs.JOBS[job](log, reported, account)
+    commit_report(spark, job, result, state, pending, label)
     return pending
 
 
@@ -198,8 +212,6 @@ def import_state(
     else:
         part = ["index_name"]
     write_report(rows, state.report, part)
+    if job in CSV_JOBS:
+        replace_csv_report(rows, names, state.csv)
     append_ledger(spark, names, state.ledger)
-
-
-def read_csv_state(spark: SparkSession, state: JobState) -> DataFrame:
-    return read_csv_report(spark, state.csv)

@@ -12,6 +12,8 @@ which adaptive execution broadcasts when they are small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,16 +91,16 @@ def action_catalog(
 RULE = "=" * 50
 
 
-def host_report_lines(hosts: DataFrame, account: str = "sa") -> DataFrame:
+def host_report_lines(hosts: DataFrame, account: str = "sa", order: Sequence[str] = ("index_name", "seq")) -> DataFrame:
     """The host report as numbered text lines: title, rule, blank, one line
-    per host in order of its first event, blank, rule, total.
+    per host in order of its first event (``order``), blank, rule, total.
 
     The report is one text file, so its body is numbered in one ordered
     window; it has one row per distinct host, a bounded list.
     """
     spark = hosts.sparkSession
     body = hosts.select(
-        (F.row_number().over(Window.orderBy("index_name", "seq")) + 3).cast("int").alias("line_no"),
+        (F.row_number().over(Window.orderBy(*order)) + 3).cast("int").alias("line_no"),
         host_line("host", F.lit(account)).alias("value"),
     )
     head = spark.createDataFrame(

@@ -23,7 +23,7 @@ def page_rows():
         yield f"scroll-{index}", 0, index, T0, json.dumps({"took": 1, "hits": {"total": {"value": len(hits)}, "hits": hits}})
 
 
-@pytest.mark.parametrize("job", ["unique_actions", "host_inventory"])
+@pytest.mark.parametrize("job", ["unique_actions", "action_catalog"])
 def test_run_from_events_and_from_pages(spark, scratch, capsys, job):
     events, pages = os.path.join(scratch, "events"), os.path.join(scratch, "pages")
     golden_events(spark).write.parquet(events)
@@ -47,3 +47,32 @@ def test_store_then_audit(spark, scratch, capsys):
     assert main(["audit", "--events", store, "--state", os.path.join(scratch, "state")]) == 0
     assert "unique_actions\ta\t4\t0\t3" in capsys.readouterr().out
     assert main(["query", "no_such_query", "--tables", scratch]) == 2
+
+
+def test_host_inventory_is_replaced_by_every_run(spark, scratch, capsys):
+    events, pages = os.path.join(scratch, "events"), os.path.join(scratch, "pages")
+    golden_events(spark).write.parquet(events)
+    spark.createDataFrame(list(page_rows()), PAGE_TABLE_SCHEMA).write.parquet(pages)
+    for option, path in (("--events", events), ("--pages", pages)):
+        state = os.path.join(scratch, "state" + option)
+        command = ["run", "host_inventory", option, path, "--state", state]
+        for _ in range(2):
+            assert main(command) == 0 and capsys.readouterr().out.split() == ["a", "b", "c"]
+            rows = [spark.read.parquet(os.path.join(state, part)) for part in ("report", "quarantine")]
+            assert sorted(r.host for r in rows[0].collect()) == ["h1", "h2", "h5"]
+            assert [r.reason for r in rows[1].collect()] == ["host"]
+            lines = [r.value for r in spark.read.text(os.path.join(state, "hosts")).collect()]
+            assert lines[3:6] == [f"Хост: {h}, Пользователь: sa" for h in ("h1", "h2", "h5")] and lines[-1].endswith(": 3")
+        golden_events(spark, GOLDEN[:1]).write.mode("overwrite").parquet(events)
+        if option == "--events":  # what the store no longer holds leaves the report
+            assert main(command) == 0 and capsys.readouterr().out.split() == ["a"]
+            assert [r.host for r in spark.read.parquet(os.path.join(state, "report")).collect()] == ["h1"]
+
+
+def test_actions_of_an_earlier_csv_report_are_not_repeated(spark, scratch, capsys):
+    events, first, second = (os.path.join(scratch, n) for n in ("events", "first", "second"))
+    golden_events(spark).write.parquet(events)
+    assert main(["run", "unique_actions", "--events", events, "--state", first]) == 0
+    assert main(["run", "unique_actions", "--events", events, "--state", second, "--known", os.path.join(first, "csv")]) == 0
+    assert spark.read.parquet(os.path.join(first, "report")).where("not placeholder").count() > 0
+    assert spark.read.parquet(os.path.join(second, "report")).where("not placeholder").count() == 0

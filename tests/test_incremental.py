@@ -94,3 +94,30 @@ def test_history_counts_only_committed_rows(spark, scratch):
     committed = incremental.committed_report(spark, state)
     assert "zz" not in {r.index_name for r in committed.select("index_name").distinct().collect()}
     assert committed.where(F.col("index_name") == "a").count() == 3
+
+
+def csv_files(state):
+    return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns for folder, _, names in os.walk(state.csv) for f in names if "part_index" in folder}
+
+
+def test_a_run_writes_the_csv_of_its_own_indices_only(spark, scratch, monkeypatch):
+    state = JobState(os.path.join(scratch, "s"))
+    raw = golden_events(spark)
+    run_job(spark, "unique_actions", raw, state, batch=["a"])
+    before = csv_files(state)
+    # The run over b stops before its ledger write; b is then delivered without its events.
+    monkeypatch.setattr(incremental, "append_ledger", lambda *_: None)
+    run_job(spark, "unique_actions", raw, state, batch=["b"])
+    monkeypatch.undo()
+    assert read_csv_report(spark, state.csv).where("index_name = 'b'").count() > 0
+    run_job(spark, "unique_actions", raw.where("index_name != 'b'"), state, batch=["b", "c"])
+    assert {r.index_name for r in read_csv_report(spark, state.csv).collect()} == {"a", "c"}
+    assert before.items() <= csv_files(state).items()
+
+
+def test_report_keys_hold_no_placeholder(spark, scratch):
+    state = JobState(os.path.join(scratch, "s"))
+    assert incremental.read_report_keys(spark, state) is None
+    run_job(spark, "unique_actions", golden_events(spark), state)
+    keys = sorted(map(tuple, incremental.read_report_keys(spark, state).collect()))
+    assert keys == sorted({(r.host, r.short_message) for r in read_report(spark, state).collect()}) and ("", "") not in keys
