@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditflow.functions.text import tokens
+from auditflow.functions.text import first_sentence, tokens
 from auditflow.operators.filters import account_is
 from auditflow.sources.events import documents
+from auditflow.sources.pages import hit_ids
 
 
 def count_hosts(log: DataFrame, account: str = "sa") -> DataFrame:
@@ -245,3 +246,41 @@ def activity_sessions(actions: DataFrame, gap_minutes: int) -> DataFrame:
         .groupBy("host", "period").agg(F.count_distinct("short_message").alias("actions"))
     )
     return periods.join(kinds, ["host", "period"]).select("host", "started", "ended", "events", "actions")
+
+
+def domain_user_actions(raw: DataFrame, domain: str | None = None) -> DataFrame:
+    """What every user of a domain did: first and last time, documents and
+    hosts per short message.  Rows without a domain or an account are left out."""
+    who = F.col("winlog.event_data")
+    rows = raw.where(who["SubjectDomainName"].isNotNull() & who["SubjectUserName"].isNotNull())
+    if domain is not None:
+        rows = rows.where(who["SubjectDomainName"] == domain)
+    named = rows.select(
+        "index_name", "seq", "ts", F.col("host.name").alias("host"), who["SubjectDomainName"].alias("domain"), who["SubjectUserName"].alias("user_name"),
+        first_sentence(F.coalesce("message", F.lit(""))).alias("short_message"),
+    )
+    return named.distinct().groupBy("domain", "user_name", "short_message").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"), F.count("*").alias("events"), F.count_distinct("host").alias("hosts")
+    )
+
+
+def export_plan(catalog: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Which indices have to be exported, or exported again.
+
+    A session is complete when all its pages are valid, one of them has no hits
+    (the search was read to its end) and it holds as many documents as the
+    search declared.  ``missing`` counts the documents that are not there.
+    """
+    session = ["index_name", "scroll_id"]
+    ended = F.col("parsed") & (F.coalesce(F.size("hits"), F.lit(0)) <= 0)
+    pages = parsed.groupBy(*session).agg(F.every("parsed").alias("valid"), F.some(ended).alias("ended"), F.max("declared").alias("declared"))
+    read = parsed.select(*session, F.explode(hit_ids()).alias("doc_id")).groupBy(*session).agg(F.count_distinct("doc_id").alias("read"))
+    sessions = pages.join(read, session, "left").withColumn("read", F.coalesce("read", F.lit(0)))
+    complete = F.coalesce(F.col("valid") & F.col("ended") & (F.col("read") >= F.col("declared")), F.lit(False))
+    per_index = sessions.groupBy("index_name").agg(
+        F.count("*").alias("sessions"), F.count_if(~complete).alias("incomplete"),
+        F.sum(F.greatest(F.coalesce(F.col("declared") - F.col("read"), F.lit(0)), F.lit(0))).alias("missing"),
+    )
+    open_indices = catalog.where(F.col("status") == "open").select("index_name").distinct()
+    action = F.when(F.col("sessions") == 0, "export").when(F.col("incomplete") > 0, "repeat").otherwise("use")
+    return open_indices.join(per_index, "index_name", "full").fillna(0).withColumn("action", action)

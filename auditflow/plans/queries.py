@@ -369,6 +369,11 @@ def index_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("scroll_id", "index_name", "pages", "declared", "hits_read", percent.alias("percent"))
 
 
+def export_plan(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return stats.export_plan(t.catalog(), t.parsed_pages())
+
+
 def repeated_pages(spark: SparkSession, folder: str) -> DataFrame:
     parsed = Tables(spark, folder).parsed_pages().where("parsed")
     pages = parsed.select("scroll_id", "page_no", "index_name", hit_ids().alias("ids")).where(

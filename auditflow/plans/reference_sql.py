@@ -335,4 +335,37 @@ k AS (SELECT CASE WHEN regexp_full_match(host, '[0-9]{1,3}([.][0-9]{1,3}){3}') T
                   ELSE lower(split_part(host, '.', 1)) END AS machine, * FROM h),
 v AS (SELECT machine, count(*) AS variants FROM k GROUP BY 1 HAVING count(*) > 1)
 SELECT k.machine, host, events, first_index, variants FROM k JOIN v USING (machine)""",
+    "export_plan": f"""WITH {PAGES},
+s AS (SELECT index_name, scroll_id, bool_and(parsed) AS valid, bool_or(parsed AND coalesce(len(hits), 0) = 0) AS ended,
+             max(CASE WHEN parsed THEN CAST(json_extract(body, '$.hits.total.value') AS BIGINT) END) AS declared
+      FROM pp GROUP BY 1, 2),
+r AS (SELECT page_index AS index_name, scroll_id, count(DISTINCT doc_id) AS n FROM hitf GROUP BY 1, 2),
+c AS (SELECT s.*, coalesce(n, 0) AS n, coalesce(valid AND ended AND coalesce(n, 0) >= declared, false) AS complete
+      FROM s LEFT JOIN r USING (index_name, scroll_id)),
+i AS (SELECT index_name, count(*) AS sessions, count(*) FILTER (NOT complete) AS incomplete,
+             CAST(sum(greatest(coalesce(declared - n, 0), 0)) AS BIGINT) AS missing FROM c GROUP BY 1),
+o AS (SELECT DISTINCT index_name FROM index_catalog WHERE status = 'open')
+SELECT index_name, coalesce(sessions, 0) AS sessions, coalesce(incomplete, 0) AS incomplete, coalesce(missing, 0) AS missing,
+       CASE WHEN sessions IS NULL THEN 'export' WHEN incomplete > 0 THEN 'repeat' ELSE 'use' END AS action
+FROM o FULL JOIN i USING (index_name)""",
+    "domain_user_actions": f"""WITH d AS (
+  SELECT DISTINCT index_name, seq, ts, host.name AS host, winlog.event_data.SubjectDomainName AS domain,
+         winlog.event_data.SubjectUserName AS user_name, {_short("coalesce(message, '')")} AS short_message FROM audit_events)
+SELECT domain, user_name, short_message, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS events,
+       count(DISTINCT host) AS hosts
+FROM d WHERE domain IS NOT NULL AND user_name IS NOT NULL GROUP BY 1, 2, 3""",
+    "event_store_loads": """WITH d AS (SELECT CAST(ingested_at AS DATE) AS load_date, index_name, seq FROM audit_events),
+n AS (SELECT index_name, seq, min(load_date) AS load_date FROM d GROUP BY 1, 2),
+a AS (SELECT load_date, index_name, count(*) AS added FROM n GROUP BY 1, 2),
+l AS (SELECT load_date, index_name, count(*) AS delivered FROM d GROUP BY 1, 2)
+SELECT load_date, index_name, delivered, coalesce(added, 0) AS added,
+       CAST(sum(coalesce(added, 0)) OVER (PARTITION BY index_name ORDER BY load_date) AS BIGINT) AS total
+FROM l LEFT JOIN a USING (load_date, index_name)""",
+    "report_corrections": f"""WITH {ACTS},
+b AS (SELECT CAST(e.ingested_at AS DATE) AS run_date, a.* FROM acts a
+      JOIN (SELECT DISTINCT index_name, seq, ingested_at FROM audit_events) e USING (index_name, seq)),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_date, host, short_message ORDER BY index_name, seq) AS r FROM b) WHERE r = 1),
+p AS (SELECT *, min((index_name, seq)) OVER (PARTITION BY host, short_message ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM f)
+SELECT run_date, host, short_message, CASE WHEN best IS NULL THEN 'added' ELSE 'corrected' END AS change, index_name, seq, message
+FROM p WHERE best IS NULL OR (index_name, seq) < best""",
 }

@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from auditflow.operators import stats, summaries
+from auditflow.plans import arrivals
 from auditflow.plans.audit import LEDGER_JOBS, job_state, run_audit
 from auditflow.plans.incremental import JobState, import_state, read_report, run_job
 from auditflow.plans.tables import Tables
@@ -105,6 +107,66 @@ def weekly_runs_per_index(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("run", "index_name", "host", "short_message", "seq")
 
 
+# ------------------------------------------------------ arrivals, summaries
+
+
+def event_store_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """One load per arrival day into a store kept by index: what each load
+    delivered to an index, added to it, and how much it then held."""
+    raw = Tables(spark, folder).raw_events()
+    store = scratch_path(spark, "event_store_loads")
+    for day in arrivals.arrival_days(raw):
+        arrivals.load_events(raw, day, store)
+    keys = ["load_date", "index_name"]
+    delivered = raw.groupBy(F.to_date("ingested_at").alias("load_date"), "index_name").agg(F.count("*").alias("delivered"))
+    added = arrivals.read_store(spark, store).groupBy(*keys).agg(F.count("*").alias("added"))
+    counts = delivered.join(added, keys, "left").withColumn("added", F.coalesce("added", F.lit(0)).cast("bigint"))
+    # One row per index and load.
+    so_far = Window.partitionBy("index_name").orderBy("load_date")
+    return counts.withColumn("total", F.sum("added").over(so_far)).select(*keys, "delivered", "added", "total")
+
+
+def report_corrections(spark: SparkSession, folder: str, account: str = "sa") -> DataFrame:
+    """What each arrival day adds to the action report, and which of its rows
+    it corrects because an earlier event came late."""
+    raw = Tables(spark, folder).raw_events()
+    report = scratch_path(spark, "report_corrections")
+    for day in arrivals.arrival_days(raw):
+        arrivals.correct_report(raw, day, report, account)
+    changed = arrivals.read_corrections(spark, report).where(F.col("change").isNotNull())
+    return changed.select("run_date", "host", "short_message", "change", "index_name", "seq", "message")
+
+
+def _trailing_summaries(spark: SparkSession, folder: str, account: str, width: int) -> DataFrame:
+    path = scratch_path(spark, "summaries")
+    summaries.store_summaries(summaries.summarize_indices(Tables(spark, folder).log(), account), path)
+    return summaries.trailing_windows(summaries.read_summaries(spark, path), width)
+
+
+def trailing_distinct_estimates(spark: SparkSession, folder: str, account: str = "sa", width: int = 7) -> DataFrame:
+    """Distinct hosts and accounts over each index and the six before it, from
+    stored summaries."""
+    found = summaries.distinct_estimates(_trailing_summaries(spark, folder, account, width), "window")
+    return found.withColumnsRenamed({"window": "index_name", "account_hosts_estimate": "sa_hosts_estimate"})
+
+
+def trailing_frequent_actions(spark: SparkSession, folder: str, account: str = "sa", width: int = 7) -> DataFrame:
+    """The account's most frequent actions over each index and the six before
+    it, from stored summaries."""
+    return summaries.frequent_actions(_trailing_summaries(spark, folder, account, width), "window").withColumnRenamed("window", "index_name")
+
+
+def domain_user_actions(spark: SparkSession, folder: str, domain: str | None = None) -> DataFrame:
+    """All users of each domain (or of one), what each did, and when.  Writes
+    the rows as a CSV report and the list of users beside it."""
+    path = scratch_path(spark, "domain_user_actions")
+    stats.domain_user_actions(Tables(spark, folder).raw_events(), domain).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    write_csv(rows, f"{path}/csv")
+    write_csv(rows.select("domain", "user_name").distinct(), f"{path}/users")
+    return rows
+
+
 # ---------------------------------------------------------------- streams
 
 

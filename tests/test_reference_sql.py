@@ -15,7 +15,7 @@ def _function(name):
 
 
 FOLDERS = ["sf0.001"]
-SLOW = {"daily_incremental_runs", "weekly_runs_per_index"}
+SLOW = {"daily_incremental_runs", "weekly_runs_per_index", "event_store_loads"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
