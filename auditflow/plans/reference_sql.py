@@ -88,6 +88,19 @@ firsthits AS (
                  FROM goodhits) WHERE rn = 1)"""
 
 
+def _pending_hits(job: str) -> str:
+    """The account's hits in pages of unfinished indices, and the actions that
+    are known already."""
+    return f"""{PAGES},
+fin AS ({_finished(job)}),
+known AS (SELECT DISTINCT coalesce(host, '') AS host, coalesce(short_message, '') AS short_message
+          FROM report_history WHERE report = '{job}' AND index_name IN (SELECT index_name FROM fin)),
+a AS (SELECT page_index, scroll_id, page_no, position, coalesce(host, '{UNKNOWN}') AS host, user_name, doc_id,
+             coalesce(message, '') AS message, {_short("coalesce(message, '')")} AS short_message
+      FROM firsthits WHERE user_name = 'sa' AND page_index NOT IN (SELECT index_name FROM fin)),
+new AS (SELECT a.* FROM a ANTI JOIN known USING (host, short_message))"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "first_per_host": f"""WITH {DOCS}
 SELECT host, user_name, index_name, seq, message FROM (
@@ -368,4 +381,13 @@ f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_date, host, s
 p AS (SELECT *, min((index_name, seq)) OVER (PARTITION BY host, short_message ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM f)
 SELECT run_date, host, short_message, CASE WHEN best IS NULL THEN 'added' ELSE 'corrected' END AS change, index_name, seq, message
 FROM p WHERE best IS NULL OR (index_name, seq) < best""",
+    "new_action_events_from_pages": f"""WITH {_pending_hits('new_action_events')}
+SELECT host, user_name, page_index AS index_name, short_message, message, doc_id FROM new
+QUALIFY page_index = min(page_index) OVER (PARTITION BY host, short_message)""",
+    "unique_actions_per_index_from_pages": f"""WITH {_pending_hits('unique_actions_per_index')}
+SELECT page_index AS index_name, host, short_message, user_name, message, doc_id FROM new
+QUALIFY row_number() OVER (PARTITION BY page_index, host, short_message ORDER BY scroll_id, page_no, position) = 1""",
+    "action_first_seen_per_host": f"""WITH {ACTS},
+f AS (SELECT * FROM acts QUALIFY row_number() OVER (PARTITION BY host, short_message ORDER BY index_name, seq) = 1)
+SELECT host, row_number() OVER (PARTITION BY host ORDER BY index_name, seq) AS position, short_message, index_name, seq, ts FROM f""",
 }
