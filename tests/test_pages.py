@@ -156,3 +156,19 @@ def test_runs_over_very_many_pages(spark, scratch):
         assert run_pages_job(spark, pages, state) == recorded
     assert [r.index_name for r in read_report(spark, state).collect()] == ["2024.10"]
     assert [(r.index_name, r.reason) for r in read_quarantine(spark, state).collect()] == [("00123", "unparsable")]
+
+
+def test_catalogue_from_pages_continues_the_earlier_one(spark, scratch):
+    from auditflow.plans.pages_jobs import action_catalog_from_pages
+    from auditflow.sources.pages import parse_pages
+    from auditflow.sources.schemas import PAGE_TABLE_SCHEMA
+
+    rows = [page("s2", 0, [hit(4, message="LOGON OK. late", index="i2"), hit(5, message="Stop. x", index="i2")], index="i2")]
+    rows += [page("s1", 0, [hit(1, message="Logon ok. x"), hit(2, message=None), hit(3, message="Known. x")])]
+    known = spark.createDataFrame([("known",)], "action_key string")
+    catalog, rejected = action_catalog_from_pages(parse_pages(spark.createDataFrame(rows, PAGE_TABLE_SCHEMA)), known)
+    found = sorted((r.action_key, r.short_message, r.index_name, r.doc_id) for r in catalog.collect())
+    assert found == [("logon ok", "Logon ok", "i1", "id1"), ("stop", "Stop", "i2", "id5")]
+    assert [(r.doc_id, r.reason) for r in rejected.collect()] == [("id2", "message")]
+    f = folder_with(spark, scratch, rows)
+    assert {r.action_key for r in queries.action_catalog_from_pages(spark, f).collect()} == {"logon ok", "stop", "known"}
