@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.sources.events import documents
@@ -18,7 +18,7 @@ from auditflow.sources.events import documents
 ORDER = ("index_name", "seq")
 
 
-def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER) -> DataFrame:
+def first_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ORDER) -> DataFrame:
     """The whole first row of each key."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

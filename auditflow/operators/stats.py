@@ -8,7 +8,7 @@ group (HyperLogLog++ or a count-min-style sampled frequency pass).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.text import first_sentence, tokens
@@ -180,13 +180,13 @@ def top_actions(actions: DataFrame, k: int = 20) -> DataFrame:
 
 
 def hosts_per_account(log: DataFrame) -> DataFrame:
-    """First event and document count of every (account, host) pair."""
-    from auditflow.operators.dedup import first_rows
-
+    """First event and document count of every (account, host) pair, in one
+    pass over the log."""
     rows = log.where(F.col("user_name").isNotNull() & F.col("host").isNotNull())
-    firsts = first_rows(rows, ["user_name", "host"]).select("user_name", "host", "index_name", "seq")
-    counts = rows.groupBy("user_name", "host").agg(F.count_distinct("index_name", "seq").alias("events"))
-    return firsts.join(counts, ["user_name", "host"])
+    pairs = rows.groupBy("user_name", "host").agg(
+        F.min(F.struct("index_name", "seq")).alias("first"), F.count_distinct("index_name", "seq").alias("events")
+    )
+    return pairs.select("user_name", "host", "first.index_name", "first.seq", "events")
 
 
 def approx_distinct_hosts_per_index(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -221,6 +221,21 @@ def host_name_variants(log: DataFrame, account: str = "sa") -> DataFrame:
     return keyed.join(spellings, "machine").select("machine", "host", "events", "first_index", "variants")
 
 
+def _stretch(minutes: int) -> Column:
+    """The number of the stretch of ``minutes`` on the clock that holds ``ts``."""
+    since = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
+    return F.floor(since / (minutes * 60_000_000))
+
+
+def _active_stretches(timed: DataFrame, gap_minutes: int) -> DataFrame:
+    """Each host's stretches with events: ``first`` and ``last`` event, their
+    number ``n``, and whether a period ``opens`` there, because the event before
+    is more than the gap away."""
+    stretches = timed.groupBy("host", "stretch").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"))
+    before = F.lag("last").over(Window.partitionBy("host").orderBy("stretch"))
+    return stretches.withColumn("opens", F.coalesce(F.col("first") > before + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES"), F.lit(True)))
+
+
 def activity_sessions(actions: DataFrame, gap_minutes: int) -> DataFrame:
     """Periods in which each event of a host follows the one before within
     ``gap_minutes``.
@@ -231,14 +246,9 @@ def activity_sessions(actions: DataFrame, gap_minutes: int) -> DataFrame:
     only the ends of neighbouring stretches have to be compared, and a host
     has at most as many stretches as its time span allows.
     """
-    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    since = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
-    stretch = F.floor(since / (gap_minutes * 60_000_000))
-    timed = actions.where(F.col("ts").isNotNull()).withColumn("stretch", stretch)
-    stretches = timed.groupBy("host", "stretch").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"))
-    in_order = Window.partitionBy("host").orderBy("stretch")
-    opens = F.coalesce(F.col("first") > F.lag("last").over(in_order) + gap, F.lit(True))
-    numbered = stretches.withColumn("opens", opens.cast("int")).withColumn("period", F.sum("opens").over(in_order))
+    timed = actions.where(F.col("ts").isNotNull()).withColumn("stretch", _stretch(gap_minutes))
+    so_far = Window.partitionBy("host").orderBy("stretch")
+    numbered = _active_stretches(timed, gap_minutes).withColumn("period", F.sum(F.col("opens").cast("int")).over(so_far))
     periods = numbered.groupBy("host", "period").agg(F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("n").alias("events"))
     kinds = (
         timed.select("host", "stretch", "short_message").distinct()
@@ -248,6 +258,27 @@ def activity_sessions(actions: DataFrame, gap_minutes: int) -> DataFrame:
     return periods.join(kinds, ["host", "period"]).select("host", "started", "ended", "events", "actions")
 
 
+def preceding_accounts(log: DataFrame, account: str = "sa", gap_minutes: int = 30, lookback_minutes: int = 60) -> DataFrame:
+    """Other accounts active on a host within ``lookback_minutes`` before each
+    period of the account's activity there: who may stand behind a shared
+    account.  Periods end after ``gap_minutes`` without an event.
+
+    Events meet periods by host and stretch of the clock: what precedes a
+    period lies in the stretch of its start or the one before.  So a busy host
+    is spread over its hours, and each event meets only the few periods that
+    start in two stretches.
+    """
+    named = log.where(F.col("host").isNotNull() & F.col("ts").isNotNull())
+    own = named.where(account_is(account)).select("host", "ts", _stretch(gap_minutes).alias("stretch"))
+    started = _active_stretches(own, gap_minutes).where("opens").select("host", F.col("first").alias("ts"))
+    here = _stretch(lookback_minutes)
+    periods = started.select("host", F.col("ts").alias("started"), F.explode(F.array(here - 1, here)).alias("stretch"))
+    others = named.where(~F.col("user_name").isin(account, "-")).select("index_name", "seq", "host", "user_name", "ts", here.alias("stretch"))
+    recent = F.col("ts").between(F.col("started") - F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES"), F.col("started"))
+    found = documents(others.join(periods, ["host", "stretch"]).where(recent), ["host", "started", "user_name", "ts"])
+    return found.groupBy("host", "started", "user_name").agg(F.max("ts").alias("last_seen"), F.count("*").alias("events"))
+
+
 def domain_user_actions(raw: DataFrame, domain: str | None = None) -> DataFrame:
     """What every user of a domain did: first and last time, documents and
     hosts per short message.  Rows without a domain or an account are left out."""

@@ -448,6 +448,14 @@ def activity_sessions(spark: SparkSession, folder: str, account: str = ACCOUNT,
     return stats.activity_sessions(documents(actions, ["host", "short_message", "ts"]), gap_minutes)
 
 
+def preceding_accounts(
+    spark: SparkSession, folder: str, account: str = ACCOUNT, gap_minutes: int = 30, lookback_minutes: int = 60
+) -> DataFrame:
+    """Who may stand behind the shared account: other accounts active on a
+    host shortly before each period of the account's activity there."""
+    return stats.preceding_accounts(Tables(spark, folder).log(), account, gap_minutes, lookback_minutes)
+
+
 # ------------------------------------------------------------------- jobs
 
 

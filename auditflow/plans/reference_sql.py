@@ -390,4 +390,15 @@ QUALIFY row_number() OVER (PARTITION BY page_index, host, short_message ORDER BY
     "action_first_seen_per_host": f"""WITH {ACTS},
 f AS (SELECT * FROM acts QUALIFY row_number() OVER (PARTITION BY host, short_message ORDER BY index_name, seq) = 1)
 SELECT host, row_number() OVER (PARTITION BY host ORDER BY index_name, seq) AS position, short_message, index_name, seq, ts FROM f""",
+    "preceding_accounts": f"""WITH {DOCS},
+d AS (SELECT DISTINCT index_name, seq, host_raw AS host, user_name, ts FROM docs WHERE host_raw IS NOT NULL),
+p AS (SELECT DISTINCT host, ts AS started FROM (
+  SELECT host, ts, lag(ts) OVER (PARTITION BY host ORDER BY ts) AS before FROM d WHERE user_name = 'sa' AND ts IS NOT NULL)
+  WHERE before IS NULL OR ts > before + INTERVAL 30 MINUTES)
+SELECT host, started, user_name, max(ts) AS last_seen, count(*) AS events FROM p JOIN d USING (host)
+WHERE ts BETWEEN started - INTERVAL 60 MINUTES AND started AND user_name NOT IN ('sa', '-') GROUP BY 1, 2, 3""",
+    "stream_activity_report": f"""WITH {ACTS}
+SELECT host, short_message, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS events,
+       arg_min(index_name, (index_name, seq)) AS index_name, arg_min(seq, (index_name, seq)) AS seq, arg_min(message, (index_name, seq)) AS message
+FROM acts GROUP BY 1, 2""",
 }

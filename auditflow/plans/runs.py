@@ -208,3 +208,11 @@ def stream_action_catalog(spark: SparkSession, folder: str, account: str = "sa")
     return _run_stream(spark, folder, "stream_action_catalog", build)
 
 
+def stream_activity_report(spark: SparkSession, folder: str, account: str = "sa") -> DataFrame:
+    """What the account did on each host, when first and last and how often,
+    kept right while late and repeated documents stream in."""
+    root = scratch_path(spark, "stream_activity_report")
+    raw = streams.read_event_stream(spark, Tables(spark, folder).path("audit_events"))
+    report = streams.stream_activity_report(raw, account)
+    streams.keep_updated(report, f"{root}/report", f"{root}/checkpoint", streams.ACTION).awaitTermination()
+    return streams.read_updated(spark, f"{root}/report", report.schema, streams.ACTION)

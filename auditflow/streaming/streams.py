@@ -10,15 +10,24 @@ with the number of distinct keys.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditflow.functions.text import action_key, first_sentence
+from auditflow.operators.dedup import first_rows
 from auditflow.operators.filters import account_actions, account_is, require_fields
+from auditflow.sinks.reports import write_report
 from auditflow.sources.events import DOCUMENT_KEY, flatten_log
 from auditflow.sources.schemas import EVENT_SCHEMA
 
+ACTION = ["host", "short_message"]
+WHOLE_EVERY = 20  # micro-batches from one whole report to the next
+
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Event files as a stream, read with the explicit nested schema.
@@ -73,6 +82,21 @@ def stream_new_actions(raw: DataFrame, account: str = "sa") -> DataFrame:
     ).dropDuplicates(["host", "short_message"])
 
 
+def stream_activity_report(raw: DataFrame, account: str = "sa") -> DataFrame:
+    """Per host and action: first and last time, number of documents, and the
+    document with the lowest ``(index_name, seq)``.  Repeated deliveries change
+    nothing, however late, and an earlier document that comes late takes over."""
+    columns = [*DOCUMENT_KEY, "host", "short_message", "message", "ts"]
+    docs = account_actions(flatten_log(raw), account).select(*columns).dropDuplicates(DOCUMENT_KEY)
+    report = docs.groupBy(*ACTION).agg(
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.count("*").alias("events"),
+        F.min(F.struct(*DOCUMENT_KEY, "message")).alias("first"),
+    )
+    return report.select(*ACTION, "first_seen", "last_seen", "events", "first.*")
+
+
 def append_to_table(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Append emitted rows to a Parquet table; returns the started query."""
     writer = stream.writeStream.format("parquet").option("path", output).option(
@@ -92,3 +116,35 @@ def keep_latest(stream: DataFrame, output: str, checkpoint: str, available_now:
     writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def keep_updated(stream: DataFrame, output: str, checkpoint: str, keys: Sequence[str], available_now: bool = True):
+    """Keep a report of any size up to date with every micro-batch.
+
+    Each micro-batch writes a folder with only the rows that it changed; every
+    ``WHOLE_EVERY``-th writes the whole report, so that readers never need more
+    folders than that.  A micro-batch that is repeated after a stop replaces its
+    own folder.  Read the report with ``read_updated``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if batch_id and batch_id % WHOLE_EVERY == 0:
+            earlier = read_updated(batch.sparkSession, output, batch.schema, keys, before=batch_id)
+            known = reduce(and_, [earlier[k].eqNullSafe(batch[k]) for k in keys])
+            rows = batch.unionByName(earlier.join(batch, known, "left_anti"))
+        write_report(rows.withColumn("batch", F.lit(batch_id)), output, ["batch"])
+
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_updated(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """The report, with columns ``schema``, that ``keep_updated`` wrote, as of its last micro-batch or the
+    last one ``before`` a number: the newest row of each key."""
+    written = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(output)
+    if before is not None:
+        written = written.where(F.col("batch") < before)
+    last = written.agg(F.max("batch")).first()[0] or 0
+    recent = written.where(F.col("batch") >= last - last % WHOLE_EVERY)
+    return first_rows(recent, keys, [F.desc("batch")]).drop("batch")

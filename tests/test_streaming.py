@@ -59,3 +59,32 @@ def test_stream_rows_come_from_one_row(spark, scratch):
     emitted = spark.read.parquet(out)
     log = flatten_log(golden_events(spark)).select("index_name", "seq", F.coalesce("message", F.lit("")).alias("message"))
     assert emitted.join(log, ["index_name", "seq", "message"], "left_anti").count() == 0
+
+
+def test_activity_report_is_right_after_every_batch(spark, scratch, monkeypatch):
+    # Every second micro-batch writes the whole report, so both kinds are read.
+    monkeypatch.setattr(streams, "WHOLE_EVERY", 2)
+    source, watched = os.path.join(scratch, "prep"), os.path.join(scratch, "events")
+    os.makedirs(watched)
+    # The earliest documents come last, and some come again.
+    batches = [GOLDEN[9:], GOLDEN[5:11], GOLDEN[2:7], GOLDEN[2:4], GOLDEN[:6]]
+    write_batches(spark, source, batches)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i in range(len(batches)):
+        land(spark, source, watched, i)
+        report = streams.stream_activity_report(streams.read_event_stream(spark, watched))
+        streams.keep_updated(report, out, ckpt, streams.ACTION).awaitTermination()
+        arrived = golden_events(spark, sorted({row for b in batches[: i + 1] for row in b}, key=lambda row: row[0]))
+        expected = streams.stream_activity_report(arrived)
+        found = streams.read_updated(spark, out, report.schema, streams.ACTION)
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    logon = found.where("host = 'h1' and short_message = 'Logon ok'").first()
+    assert (logon.events, logon.index_name, logon.seq, logon.message) == (3, "a", 1, "Logon ok. id=1")
+
+
+def test_activity_report_of_no_events_is_empty(spark, scratch):
+    watched, out = os.path.join(scratch, "events"), os.path.join(scratch, "out")
+    golden_events(spark, []).write.parquet(watched)
+    report = streams.stream_activity_report(streams.read_event_stream(spark, watched))
+    streams.keep_updated(report, out, os.path.join(scratch, "ckpt"), streams.ACTION).awaitTermination()
+    assert streams.read_updated(spark, out, report.schema, streams.ACTION).count() == 0
