@@ -4,9 +4,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from auditflow.llm import vector_search
 from auditflow.llm.mixture import mix_sources, mixed_documents, water_level
 from auditflow.llm.shared import with_running_total
 from auditflow.llm.vector_search import top_in_block, top_products
@@ -79,3 +81,26 @@ def test_top_products(spark):
     whole = np.floor(vectors.astype(float) * 256)
     expected = brute(whole[::50], range(0, 320, 50), whole, range(320), 5)
     assert {(r[0], r[1]): (r[3], r[2]) for r in found.collect()} == {(q, n + 1): x for q, xs in expected.items() for n, x in enumerate(xs)}
+
+
+def test_top_products_in_rounds_with_repeated_ids(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-3, 4, (300, 4)).astype(float)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    # A query and a candidate come twice, and one id has a second, greater vector.
+    repeated = [*rows, rows[0], rows[8], (9, [9.0, 9.0, 9.0, 9.0])]
+    table = spark.createDataFrame(repeated, "vec_id long, embedding array<double>").repartition(5)
+    found = top_products(table, F.col("vec_id") % 50 == 0, scale=1, round_bytes=64).collect()
+    expected = brute(vectors[::50], range(0, 300, 50), vectors, range(300), 5)
+    assert len(found) == 30
+    assert {(r[0], r[1]): (r[3], r[2]) for r in found} == {(q, n + 1): x for q, xs in expected.items() for n, x in enumerate(xs)}
+
+
+def test_best_in_part_joins_blocks(monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
+    vectors = np.random.default_rng(6).integers(-2, 3, (230, 5)).astype(float)
+    batch = pa.record_batch({"id": np.arange(230), "v": pa.array(vectors.tolist())})
+    found = vector_search.best_in_part(iter([batch.slice(0, 120), batch.slice(120)]), vectors[:20], np.arange(20), 5).to_pylist()
+    lists = {q: [(r["score"], r["id"]) for r in found if r["query_id"] == q] for q in range(20)}
+    assert lists == brute(vectors[:20], range(20), vectors, range(230), 5)
