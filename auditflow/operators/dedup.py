@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditflow.sources.events import documents
+from auditflow.sources.events import DOCUMENT_KEY, documents
 
 ORDER = ("index_name", "seq")
 
@@ -54,15 +54,17 @@ def first_index_rows(
     """Every row of each key from the earliest index containing it; ties
     inside that index all stay, repeated documents once.
 
-    The earliest index per key comes from an aggregation, then the rows are
-    joined back on (key, index_name).  Unlike a rank window this never puts a
-    key's rows into one task: documents are made distinct before the join,
-    which leaves adaptive execution free to broadcast the key table or to
-    split a skewed partition.  The result is projected to ``columns``
+    Rows are chosen on their keys alone, and only then are the wide columns
+    fetched, by document: messages move once at most, and only those that stay
+    if adaptive execution finds few documents chosen.  Unlike a rank window, no
+    step puts a key's rows into one task.  ``first`` gives the index of each key
+    to report (default: all keys).  The result is projected to ``columns``
     (default: all) plus the keys.
     """
     keys = list(keys)
     cols = list(columns) if columns is not None else list(df.columns)
-    rows = documents(df, [*[k for k in keys if k not in cols], *cols])
-    first = first if first is not None else first_index_of(df, keys)
-    return rows.join(first, [*keys, "index_name"], "inner")
+    narrow = documents(df, keys)
+    first = first if first is not None else first_index_of(narrow, keys)
+    chosen = narrow.join(first, [*keys, "index_name"], "left_semi")
+    rows = df.select(*dict.fromkeys([*DOCUMENT_KEY, *keys, *cols])).join(chosen, [*DOCUMENT_KEY, *keys], "left_semi")
+    return rows.distinct()

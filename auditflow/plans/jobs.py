@@ -21,6 +21,7 @@ from auditflow.functions.text import action_key, first_sentence, host_line
 from auditflow.operators.dedup import first_index_of, first_index_rows, first_rows
 from auditflow.operators.filters import account_actions, require_fields, term_filter
 from auditflow.operators.joins import exclude_known
+from auditflow.sources.events import documents
 
 ACTION_KEY = ["host", "short_message"]
 REPORT_COLUMNS = ["host", "user_name", "index_name", "short_message", "message", "seq"]
@@ -44,7 +45,7 @@ def new_action_events(log: DataFrame, known: DataFrame | None = None, account: s
     """Every event of each new (host, short message) from the first index that
     contains it; repeats inside that index all stay."""
     actions = account_actions(log, account)
-    first = first_index_of(actions, ACTION_KEY)
+    first = first_index_of(documents(actions, ACTION_KEY), ACTION_KEY)
     if known is not None:
         first = exclude_known(first, known, ACTION_KEY)
     return first_index_rows(actions, ACTION_KEY, first=first, columns=REPORT_COLUMNS).select(*REPORT_COLUMNS)

@@ -1,6 +1,9 @@
 """Physical plans: pushed filters, pruned reads, no Python in the hot path."""
 
 import os
+import re
+
+import pytest
 
 from auditflow.plans import queries
 from tests.conftest import data_dir
@@ -60,3 +63,15 @@ def test_partitioned_store_skips_finished_indices(spark, scratch):
     p = plan(df)
     assert "PartitionFilters: [" in p and "NOT index_name" in p.split("PartitionFilters: [")[1].split("]")[0].replace("(", "")
     assert sorted(r.seq for r in df.collect()) == [12, 13]
+
+
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_messages_move_once_and_only_with_chosen_documents(spark, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        shown = plan(queries.new_action_events(spark, FOLDER))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", shown)
+    assert len(moved) > 2 and sum(bool(re.search(r"\bmessage#", columns)) for columns in moved) == 1
