@@ -9,14 +9,14 @@ features.  The cut between good and poor is a quantile of the strengths.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.llm.language_id import sample_by_label
-from auditflow.llm.shared import whole_texts
+from auditflow.llm.shared import saved, whole_texts
 
 ACCEPT = 0.7
 
@@ -74,49 +74,123 @@ class QualityModel:
         return 1 / (1 + np.exp(-margin) * (1 - ACCEPT) / ACCEPT)
 
 
-def preference_weights(good: np.ndarray, poor: np.ndarray, ridge: float = 1.0, steps: int = 25) -> np.ndarray:
-    """Weights under which ``good[i]`` beats ``poor[i]``, by Newton's method."""
-    gap = good - poor
-    weights = np.zeros(gap.shape[1])
+class Comparisons:
+    """All labelled documents in small groups of good and poor ones, stored as
+    one row per group.
+
+    Each group has about ``FEW`` documents of the rarer label and at most about
+    ``MANY`` of the other.  Where that takes more groups than the rarer label
+    can fill, its documents stand in ``times`` groups each.
+    """
+
+    FEW, MANY = 512, 4096
+
+    def __init__(self, labelled: DataFrame, counts: dict[int, int]):
+        self.counts = counts
+        rare = min(counts, key=lambda x: (counts[x], x))
+        cells = -(-counts[rare] // self.FEW)
+        copies = -(-counts[1 - rare] // (cells * self.MANY))
+        self.times = {rare: copies, 1 - rare: 1}
+        mix = F.xxhash64("id", "f")
+        every = F.sequence(F.lit(0), F.lit(copies - 1))
+        parts = F.when(F.col("label") == rare, every).otherwise(F.array(F.pmod(F.shiftright(mix, 32), F.lit(copies)).cast("int")))
+        dealt = labelled.select("label", "f", F.pmod(mix, F.lit(cells)).alias("cell"), F.explode(parts).alias("part"))
+        # Sorted, so that every run adds up the same numbers in the same order.
+        sides = [F.sort_array(F.collect_list(F.when(F.col("label") == x, F.col("f")))).alias(name) for x, name in ((1, "good"), (0, "poor"))]
+        self.groups = saved(dealt.groupBy("cell", "part").agg(*sides), "comparisons")
+
+    def total(self, figures: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum of ``figures(good, poor)`` over all groups, where both are
+        matrices with one row of features per document."""
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = 0
+            for batch in batches:
+                for i in range(len(batch)):
+                    sides = [batch.column(c)[i].values for c in (0, 1)]
+                    found = found + figures(*(s.flatten().to_numpy().reshape(len(s), -1) for s in sides))
+            if np.ndim(found):
+                yield pa.RecordBatch.from_arrays([pa.array([found.tolist()], pa.list_(pa.float64()))], ["found"])
+
+        parts = self.groups.select("good", "poor").mapInArrow(add, "found array<double>")
+        return np.sum([r[0] for r in parts.collect()], axis=0)
+
+
+def preference_weights(compared: Comparisons, model: QualityModel, pairs_per_document: int, seed: int, ridge: float = 1.0,
+                       steps: int = 25) -> np.ndarray:
+    """Weights under which good documents beat poor ones, by Newton's method.
+    Every document meets ``pairs_per_document`` of the other label in its
+    group, those of the smaller side as many more as there are."""
+    size = 2 * len(model.mean)
+    weights = np.zeros(size)
+
+    def slope_and_curve(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
+        found = np.zeros((size + 1, size))
+        if len(good) and len(poor):
+            good, poor, rng = model.expand(good), model.expand(poor), np.random.default_rng(seed)
+            for _ in range(pairs_per_document):
+                n = max(len(good), len(poor))
+                gap = good[np.resize(rng.permutation(len(good)), n)] - poor[np.resize(rng.permutation(len(poor)), n)]
+                win = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
+                found[0] += gap.T @ (1 - win)
+                found[1:] += (gap * (win * (1 - win))[:, None]).T @ gap
+        return found.ravel()
+
     for _ in range(steps):
-        win = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ (1 - win) - ridge * weights
-        curve = (gap * (win * (1 - win))[:, None]).T @ gap + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights += step
+        found = compared.total(slope_and_curve).reshape(size + 1, size)
+        step = np.linalg.solve(found[1:] + ridge * np.eye(size), found[0] - ridge * weights)
+        weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
+def strength_cut(compared: Comparisons, model: QualityModel, bins: int = 4096) -> float:
+    """The middle between two neighbours in the order of all strengths, below
+    which lie as many documents as are poor.  Both are found by counting the
+    documents in ever narrower bins."""
+    ranks, times = (compared.counts[0], compared.counts[0] + 1), compared.times
+    reach = 64 * np.abs(model.weights).sum() + 1  # expanded features are at most 64
+    low, width = np.array([-reach, -reach]), 2 * reach
+
+    def binned(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
+        found = np.zeros((2, bins + 2))
+        for label, side in ((1, good), (0, poor)):
+            if len(side):
+                strength = model.strength(side)
+                for k in (0, 1):
+                    at = np.clip(np.floor((strength - low[k]) / width), -1, bins).astype(int) + 1
+                    found[k] += np.bincount(at, minlength=bins + 2) / times[label]
+        return found.ravel()
+
+    for _ in range(4):
+        width = width / bins
+        upto = np.cumsum(compared.total(binned).reshape(2, -1), axis=1)
+        low = low + width * np.array([np.searchsorted(upto[k], ranks[k] - 0.5) - 1 for k in (0, 1)])
+    return float(low.mean())
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
-                      max_per_label: int = 6000, pairs_per_document: int = 8, seed: int = 7) -> QualityModel | None:
-    """Learn from about ``max_per_label`` documents of each label (1 good, 0
-    poor), a hash sample of ``labels``.  None unless both labels occur."""
-    rows = labels.select(key, label).where(F.col(label).isin(0, 1))
-    # The sample has a fixed size: broadcast, it leaves the texts in place.
-    sample = docs.select(key, text).join(F.broadcast(sample_by_label(rows, label, key, max_per_label)), key)
-    found = sample.select(F.col(key).cast("string"), label, features_of(F.col(text)).alias("f")).toArrow()
-    found = found.sort_by([(found.column_names[0], "ascending")])
-    good_label = np.asarray(found.column(1)) == 1
-    if good_label.all() or not good_label.any():
+                      pairs_per_document: int = 8, seed: int = 7) -> QualityModel | None:
+    """Learn from every document that ``labels`` marks (1 good, 0 poor).  None
+    unless both labels occur."""
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("marked"), F.col(label).cast("int").alias("label"))
+    # Features first: the texts stay in place, however many labels there are.
+    features = docs.select(F.col(key).alias("id"), features_of(F.col(text)).alias("f"))
+    labelled = saved(features.join(marks, F.col("id") == F.col("marked")).select("id", "label", "f"), "labelled-features")
+    counts = {r[0]: r[1] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2:
         return None
-    features = np.array(found.column(2).to_pylist(), dtype=float)
-    model = QualityModel(features.mean(axis=0), features.std(axis=0) + 1e-6, np.zeros(0), 0.0)
-    expanded = model.expand(features)
-    good, poor = expanded[good_label], expanded[~good_label]
-    rng = np.random.default_rng(seed)
-    n = pairs_per_document * max(len(good), len(poor))
-    model.weights = preference_weights(good[rng.integers(len(good), size=n)], poor[rng.integers(len(poor), size=n)])
-    # Weigh the sampled labels by their share of all labelled documents.
-    total = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
-    weight = np.where(good_label, total[1] / len(good), total[0] / len(poor))
-    strength = expanded @ model.weights
-    order = np.argsort(strength)
-    # The quantile: as much weight lies below the cut as poor documents have.
-    below = min(len(order) - 1, np.searchsorted(np.cumsum(weight[order]), total[0] * (1 - 1e-9)) + 1)
-    at = strength[order]
-    model.cut = float(at[below - 1] + at[below]) / 2
+    compared = Comparisons(labelled, counts)
+    times = compared.times
+
+    def moments(good: np.ndarray, poor: np.ndarray) -> np.ndarray:
+        return sum(np.append(x.sum(axis=0), (x * x).sum(axis=0)) / times[k] for k, x in ((1, good), (0, poor)) if len(x))
+
+    mean, square = np.split(compared.total(moments) / sum(counts.values()), 2)
+    model = QualityModel(mean, np.sqrt(np.maximum(square - mean * mean, 0)) + 1e-6, np.zeros(0), 0.0)
+    model.weights = preference_weights(compared, model, pairs_per_document, seed)
+    model.cut = strength_cut(compared, model)
     return model
 
 

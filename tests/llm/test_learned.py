@@ -35,6 +35,24 @@ def test_quality_of_unseen_texts(spark):
     assert ((found["p"] >= ACCEPT) == (found["quality"] == 1)).all()
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    rng = np.random.default_rng(4)
+    # Made-up texts whose label only partly follows from their signs.
+    texts = ["".join(rng.choice(list("abcDEF12 ,!\n"), rng.integers(50, 300))) for _ in range(16_000)]
+    rows = [(i, t, int(len(t) + rng.normal(0, 60) > 130)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    found = docs.select(quality_score(docs, fit_quality_model(docs, docs)).alias("p")).where(F.col("p") >= ACCEPT).count()
+    assert found == sum(r[2] for r in rows)
+
+
+@pytest.mark.parametrize("good", [3, 9_997])
+def test_quality_with_a_rare_label(spark, good):
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), (F.col("id") < good).cast("int").alias("quality"))
+    docs = docs.withColumn("text", F.when(F.col("quality") == 1, F.concat(F.lit("the river "), "doc_id")).otherwise(F.concat(F.lit("BUY!! "), "doc_id")))
+    found = docs.select("quality", (quality_score(docs, fit_quality_model(docs, docs)) >= ACCEPT).cast("int").alias("p"))
+    assert found.where("p != quality").count() == 0
+
+
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("allow", "org", "/")]
 
 
