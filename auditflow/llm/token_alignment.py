@@ -29,6 +29,8 @@ from auditflow.llm.tokenizing import id_encoder
 from auditflow.llm.word_cache import WordCache
 
 SPACE = "▁"  # stands for a space in pieces
+# Texts aligned at a time: the links of a block take some fifty times its bytes.
+BLOCK_BYTES = 2 << 20
 
 
 class Pieces:
@@ -202,7 +204,7 @@ def aligned_blocks(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
 
         for batch in batches:
             id_type = batch.column(0).type
-            for part in text_slices(batch, 1):
+            for part in text_slices(batch, 1, BLOCK_BYTES):
                 n = len(part)
                 found = both.align(list(whole_texts(part.column(1))))
                 plain, owner = found["regular"], found["owner"]

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from auditflow.llm.token_alignment import align_tokens
+from auditflow.llm.token_alignment import align_tokens, aligned_blocks
 from auditflow.llm.token_counts import byte_characters
 from auditflow.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import documents, odd_documents, prose
@@ -69,3 +69,8 @@ def test_odd_and_empty_tables(spark):
     assert in_order(align_tokens(docs, BYTES, PIECES).collect()) == in_order(plain_alignment(rows))
     assert align_tokens(docs.where("false"), BYTES, PIECES).collect() == []
     assert align_tokens(odd_documents(spark).where("length(text) > 10000"), BYTES, PIECES).where("n_links > 30000").count() == 2
+
+
+def test_blocks_hold_few_bytes(spark):
+    docs = spark.createDataFrame([(i, "river stone " * 150_000) for i in range(3)], "id long, text string").coalesce(1)
+    assert aligned_blocks(docs, BYTES, PIECES).where("is_text").groupBy("block").count().count() == 3
