@@ -5,8 +5,8 @@ one id of each run per step, by one model that all runs teach.  The model
 guesses the next id from the last two ids (order 2) or the last one (order
 1).  Three estimates of the guess being right are mixed by how well each has
 done so far: that of the order-2 context, that of the order-1 context, and
-the id's frequency (order 0).  A wrong guess is followed by the id itself,
-coded by adaptive frequencies.
+the id's frequency (order 0).  After a wrong guess the id itself is coded, by
+adaptive frequencies, in the same step.
 
 All arithmetic is on integers, so encoder and decoder agree on any machine.
 """
@@ -19,11 +19,13 @@ import numpy as np
 
 MAX_RUNS = 4096
 HEADER = 20  # magic, number of ids, vocabulary, runs, checksum of the ids
-MAGIC = 0x52433144
-ONE = 1 << 16  # probability 1
-TOP = np.uint64(1 << 32)
-LOW_WORD = np.uint64((1 << 32) - 1)
-WORD = np.uint64(32)
+MAGIC = 0x52433244
+CHANCE_BITS = 16
+ONE = 1 << CHANCE_BITS  # probability 1
+WORD = np.uint64(16)
+TOP = np.uint64(1 << 48)
+BELOW_TOP = np.uint64((1 << 48) - 1)
+TOP_BITS = np.uint64(48)
 
 
 class Model:
@@ -34,7 +36,9 @@ class Model:
 
     def __init__(self, vocabulary: int):
         self.counts = np.ones(vocabulary, np.int64)
-        self.new: list[np.ndarray] = []  # ids not yet in the counts
+        # All ids share 2**share_bits, by their counts; each has at least 1.
+        self.share_bits = max(CHANCE_BITS, (16 * vocabulary).bit_length())
+        self.new: list[tuple[np.ndarray, ...]] = []  # coded, not yet in the tables
         # By context: eight times the id that came last, plus how often in a
         # row it was the same, up to 7.
         self.after_one = np.zeros(1 << 16, np.int32)
@@ -45,21 +49,37 @@ class Model:
         self.coded = 1
         self.step = self.refresh_at = 0
 
-    def refresh(self) -> None:
+    def refresh(self) -> bool:
         """Take what was learned into the coding tables, at ever longer
-        distances."""
-        if self.step >= self.refresh_at:
-            for ids in self.new:
-                self.counts += 16 * np.bincount(ids, minlength=len(self.counts))
-            self.new = []
-            if self.counts.sum() > self.MAX_TOTAL:
-                self.counts = (self.counts + 1) >> 1
-            self.ends = np.cumsum(self.counts)
-            self.sizes = self.counts.copy()
-            self.total = int(self.ends[-1])
-            self._mix()
-            self.refresh_at = self.step + 1 + self.step // 8
+        distances; tells whether they are new."""
         self.step += 1
+        if self.step <= self.refresh_at:
+            return False
+        if self.new:
+            self._count(*map(np.concatenate, zip(*self.new)))
+            self.new = []
+        if self.counts.sum() > self.MAX_TOTAL:
+            self.counts = (self.counts + 1) >> 1
+        sums, spare = np.cumsum(self.counts), (1 << self.share_bits) - len(self.counts)
+        ends = sums * spare // sums[-1] + np.arange(1, len(sums) + 1)
+        # Narrow integers, as these tables are read at random.
+        self.sizes = np.diff(ends, prepend=0).astype(np.int32)
+        self.starts = ends.astype(np.int32) - self.sizes
+        self._mix()
+        self.refresh_at = self.step + (self.step - 1) // 8
+        return True
+
+    def _count(self, ids: np.ndarray, expected: np.ndarray, level: np.ndarray, right: np.ndarray) -> None:
+        self.counts += 16 * np.bincount(ids, minlength=len(self.counts))
+        misses, hits = np.bincount(level + 256 * right, minlength=512).reshape(2, 16, 16)
+        self.tried += misses + hits
+        self.right += hits
+        for k, rate in enumerate(self.rates):
+            hit, miss = hits.sum(axis=1 - k), misses.sum(axis=1 - k)
+            self.error[k] += int((hit * (ONE - rate) + miss * rate).sum())
+        frequency = self.frequency[expected]
+        self.error[2] += int(np.where(right, ONE - frequency, frequency).sum())
+        self.coded += len(ids)
 
     def _mix(self) -> None:
         """Weigh the estimates of the three orders by their errors so far."""
@@ -68,104 +88,103 @@ class Model:
         weight = [int(w) for w in ((1 << 22) // (self.error // self.coded + 64)) ** 2 >> 12]
         whole = max(1, sum(weight))
         self.rates = by_two, by_one
-        self.mixed = ((weight[0] * by_two[:, None] + weight[1] * by_one) // whole).ravel()
-        self.frequency = np.minimum(self.sizes * ONE // self.total, ONE)
-        self.share = self.frequency * weight[2] // whole
+        self.mixed = np.maximum((weight[0] * by_two[:, None] + weight[1] * by_one) // whole, 16).ravel()
+        self.frequency = self.sizes >> (self.share_bits - CHANCE_BITS)
+        self.share = (self.frequency.astype(np.int64) * weight[2] // whole).astype(np.int32)
 
     def guess(self, last: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The expected next id of each run and its probability of ``ONE``."""
-        self.one = last & 0xFFFF
-        pair = ((last << 32) | before).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.two = (pair >> np.uint64(64 - self.PAIR_BITS)).astype(np.int64)
+        self.one = (last & 0xFFFF).astype(np.int64)
+        pair = last.view(np.uint32) * np.uint32(0x9E3779B1) + before.view(np.uint32) * np.uint32(0x85EBCA77)
+        self.two = (pair >> np.uint32(32 - self.PAIR_BITS)).astype(np.int64)
         self.seen_two, self.seen_one = self.after_two[self.two], self.after_one[self.one]
         trust = self.seen_two & 7
         self.expected = np.where(trust > 0, self.seen_two, self.seen_one) >> 3
         agree = (self.seen_one >> 3) == self.expected
         self.level = (trust + 8 * agree) * 16 + (self.seen_one & 7) + 8 * (trust > 0)
-        return self.expected, np.clip(self.mixed[self.level] + self.share[self.expected], 16, ONE - 16)
+        return self.expected, np.minimum(self.mixed[self.level] + self.share[self.expected], ONE - 16)
 
     def learn(self, ids: np.ndarray, right: np.ndarray) -> None:
-        tried = np.bincount(self.level, minlength=256).reshape(16, 16)
-        hits = np.bincount(self.level[right], minlength=256).reshape(16, 16)
-        self.tried += tried
-        self.right += hits
-        for k, rate in enumerate(self.rates):
-            hit, miss = hits.sum(axis=1 - k), (tried - hits).sum(axis=1 - k)
-            self.error[k] += int((hit * (ONE - rate) + miss * rate).sum())
-        frequency = self.frequency[self.expected]
-        self.error[2] += int(frequency.sum()) + int((ONE - 2 * frequency[right]).sum())
-        self.coded += len(ids)
-        entry = (ids << 3).astype(np.int32)
+        entry = ids << 3
         for context, seen, after in ((self.one, self.seen_one, self.after_one), (self.two, self.seen_two, self.after_two)):
-            after[context] = np.where(seen >> 3 == ids, np.minimum(seen + 1, entry + 7), entry + 1)
-        self.new.append(ids)
-
+            after[context] = np.where(seen ^ entry < 8, np.minimum(seen + 1, entry + 7), entry + 1)
+        self.new.append((ids, self.expected, self.level, right))
 
-def _narrow(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs whose interval has become small, and their intervals cut so that
-    all its numbers share the leading word."""
-    small = np.flatnonzero(size < TOP)
-    lo, width = low[small], size[small]
-    crosses = ((lo + width - np.uint64(1)) ^ lo) >> WORD != 0
-    return small, lo, np.where(crosses, TOP - (lo & LOW_WORD), width)
 
+class Intervals:
+    """The numbers that may still stand for each run: ``size`` from ``low`` on.
+    Every id narrows its run's interval; leading words that all its numbers
+    share are moved out."""
 
-class Encoder:
     def __init__(self, runs: int):
         self.low = np.zeros(runs, np.uint64)
         self.size = np.full(runs, np.uint64(2**64 - 1))
-        self.every = np.arange(runs)
+
+    def split(self, chance: np.ndarray, share_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers for a right guess, which come first, and for each of the
+        ``2**share_bits`` shares of a wrong one."""
+        unit = self.size[: len(chance)] >> np.uint64(CHANCE_BITS)
+        chance = chance.astype(np.uint64)
+        return unit * chance, unit * (np.uint64(ONE) - chance) >> np.uint64(share_bits)
+
+    def narrow(self, right: np.ndarray, hit: np.ndarray, share: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
+        """Keep the numbers for a right guess, or the shares of an id."""
+        low, left = self.low[: len(right)], self.size[: len(right)]
+        low += np.where(right, np.uint64(0), hit + share * start.astype(np.uint64))
+        left[:] = np.where(right, hit, share * size.astype(np.uint64))
+        small = np.flatnonzero(left < TOP)
+        while len(small):
+            lo, width = low[small], left[small]
+            # Cut intervals whose numbers do not share the leading word.
+            crosses = ((lo + width - np.uint64(1)) ^ lo) >= TOP
+            width = np.where(crosses, TOP - (lo & BELOW_TOP), width) << WORD
+            low[small], left[small] = lo << WORD, width
+            self.move(small, lo >> TOP_BITS)
+            small = small[width < TOP]
+
+    def move(self, runs: np.ndarray, words: np.ndarray) -> None:
+        raise NotImplementedError
+
+
+class Encoder(Intervals):
+    def __init__(self, runs: int):
+        super().__init__(runs)
         self.owners: list[np.ndarray] = []
         self.words: list[np.ndarray] = []
 
-    def put(self, runs: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: int) -> None:
-        """Narrow each run's interval to ``[start, start + size)`` of ``total``."""
-        unit = self.size[runs] // np.uint64(total)
-        low, width = self.low[runs] + unit * start.astype(np.uint64), unit * size.astype(np.uint64)
-        small, lo, cut = _narrow(low, width)
-        self.owners.append(self.every[runs][small])
-        self.words.append((lo >> WORD).astype("<u4"))
-        low[small], width[small] = lo << WORD, cut << WORD
-        self.low[runs], self.size[runs] = low, width
+    def move(self, runs: np.ndarray, words: np.ndarray) -> None:
+        self.owners.append(runs.astype(np.uint16))
+        self.words.append(words.astype("<u2"))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """Words per run, and all words, run after run."""
-        self.owners.append(self.every)
-        self.words.append(((self.low + LOW_WORD) >> WORD).astype("<u4"))
+        self.move(np.arange(len(self.low)), (self.low + BELOW_TOP) >> TOP_BITS)
         owner, words = np.concatenate(self.owners), np.concatenate(self.words)
         return np.bincount(owner, minlength=len(self.low)).astype("<u4"), words[np.argsort(owner, kind="stable")]
 
 
-class Decoder:
+class Decoder(Intervals):
     def __init__(self, lengths: np.ndarray, words: np.ndarray):
-        self.words = np.concatenate([words, [0]]).astype(np.uint64)
+        super().__init__(len(lengths))
+        self.words = np.append(words, np.zeros(1, "<u2")).astype(np.uint64)
         self.end = np.cumsum(lengths.astype(np.int64))
         self.at = self.end - lengths
-        self.low = np.zeros(len(lengths), np.uint64)
-        self.size = np.full(len(lengths), np.uint64(2**64 - 1))
-        self.every = np.arange(len(lengths))
-        self.code = (self._next(self.every) << WORD) | self._next(self.every)
+        self.code = np.zeros(len(lengths), np.uint64)
+        for _ in range(4):
+            self.move(np.arange(len(lengths)), self.code)
 
-    def _next(self, runs: np.ndarray) -> np.ndarray:
-        """The next word of each run; zeros after its end."""
+    def move(self, runs: np.ndarray, words: np.ndarray) -> None:
+        """Take in the next word of each run; zeros after its end."""
         at = self.at[runs]
         self.at[runs] = at + 1
-        return self.words[np.where(at < self.end[runs], at, -1)]
-
-    def find(self, runs: np.ndarray | slice, total: int) -> np.ndarray:
-        """Where each run's number lies within ``[0, total)``."""
-        self.unit = self.size[runs] // np.uint64(total)
-        at = (self.code[runs] - self.low[runs]) // self.unit
-        return np.minimum(at, np.uint64(total - 1)).astype(np.int64)
+        self.code[runs] = (self.code[runs] << WORD) | self.words[np.where(at < self.end[runs], at, -1)]
 
-    def take(self, runs: np.ndarray | slice, start: np.ndarray, size: np.ndarray) -> None:
-        """Follow the encoder into the interval that ``find`` has shown."""
-        low, width = self.low[runs] + self.unit * start.astype(np.uint64), self.unit * size.astype(np.uint64)
-        small, lo, cut = _narrow(low, width)
-        low[small], width[small] = lo << WORD, cut << WORD
-        self.low[runs], self.size[runs] = low, width
-        moved = self.every[runs][small]
-        self.code[moved] = (self.code[moved] << WORD) | self._next(moved)
+    def find(self, hit: np.ndarray, share: np.ndarray, share_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which guesses were right, and the shares that the others lie in."""
+        at = self.code[: len(hit)] - self.low[: len(hit)]
+        right = at < hit
+        last = np.uint64((1 << share_bits) - 1)
+        return right, np.minimum((at - hit) // share, last).astype(np.int64)
 
 
 def _layout(n: int, runs: int) -> tuple[int, list[int]]:
@@ -186,17 +205,16 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     runs = active[0]
     head = head[:12] + np.array([runs], "<u4").tobytes() + head[16:]
     model, coder = Model(vocabulary), Encoder(runs)
-    start = np.arange(runs) * length
-    last = before = np.zeros(runs, np.int64)
+    grid = np.zeros(runs * length, np.int32)
+    grid[:n] = ids
+    steps = np.ascontiguousarray(grid.reshape(runs, length).T)
+    last = before = np.zeros(runs, np.int32)
     for step, count in enumerate(active):
         model.refresh()
-        now = ids[start[:count] + step]
+        now = steps[step, :count]
         expected, chance = model.guess(last[:count], before[:count])
         right = now == expected
-        coder.put(slice(count), np.where(right, 0, chance), np.where(right, chance, ONE - chance), ONE)
-        missed = np.flatnonzero(~right)
-        wanted = now[missed]
-        coder.put(missed, model.ends[wanted] - model.sizes[wanted], model.sizes[wanted], model.total)
+        coder.narrow(right, *coder.split(chance, model.share_bits), model.starts[now], model.sizes[now])
         model.learn(now, right)
         before, last = last, now
     lengths, words = coder.finish()
@@ -211,25 +229,24 @@ def decode_block(block: bytes) -> np.ndarray:
     ids = np.zeros(n, np.int64)
     if n:
         lengths = np.frombuffer(block, "<u4", runs, HEADER)
-        coder = Decoder(lengths, np.frombuffer(block, "<u4", offset=HEADER + 4 * runs))
+        coder = Decoder(lengths, np.frombuffer(block, "<u2", offset=HEADER + 4 * runs))
         model = Model(vocabulary)
         length = -(-n // runs)
         _, active = _layout(n, runs)
-        start = np.arange(runs) * length
-        last = before = np.zeros(runs, np.int64)
+        steps = np.zeros((length, runs), np.int32)
+        last = before = np.zeros(runs, np.int32)
         for step, count in enumerate(active):
-            model.refresh()
-            now, chance = model.guess(last[:count], before[:count])
-            right = coder.find(slice(count), ONE) < chance
-            coder.take(slice(count), np.where(right, 0, chance), np.where(right, chance, ONE - chance))
-            missed = np.flatnonzero(~right)
-            wanted = np.searchsorted(model.ends, coder.find(missed, model.total), side="right")
-            coder.take(missed, model.ends[wanted] - model.sizes[wanted], model.sizes[wanted])
-            now = now.astype(np.int64)
-            now[missed] = wanted
+            if model.refresh():
+                owners = np.repeat(np.arange(vocabulary, dtype=np.min_scalar_type(vocabulary)), model.sizes)
+            expected, chance = model.guess(last[:count], before[:count])
+            hit, share = coder.split(chance, model.share_bits)
+            right, at = coder.find(hit, share, model.share_bits)
+            now = np.where(right, expected, owners[at]).astype(np.int32)
+            coder.narrow(right, hit, share, model.starts[now], model.sizes[now])
             model.learn(now, right)
-            ids[start[:count] + step] = now
+            steps[step, :count] = now
             before, last = last, now
+        ids = steps.T.ravel()[:n].astype(np.int64)
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("token block is damaged")
     return ids

@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditflow.llm.range_coder import decode_block, encode_block
-from auditflow.llm.shared import whole_texts
+from auditflow.llm.shared import text_slices
 from auditflow.llm.tokenizing import ID_BYTES, id_encoder
 
 BLOCK_IDS = 1 << 20
+# Texts encoded together: the more, the fewer words are met again.
+TEXT_BYTES = 16 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocabulary: int,
@@ -50,14 +52,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, v
                 [("part", pa.int32()), ("before", pa.int64()), ("ids", pa.int64()), ("keys", pa.list_(batch.schema[0].type)),
                  ("lengths", pa.list_(pa.int64())), ("payload", pa.binary())]
             )
-            own = encoder.texts(whole_texts(batch.column(1)))
-            for one, ids in zip(batch.column(0).to_pylist(), own):
-                keys.append(one)
-                texts.append(ids + end)
-                size += len(texts[-1]) // ID_BYTES
-                if size >= block_ids:
-                    yield block()
-                    keys, texts, before, size = [], [], before + size, 0
+            for piece in text_slices(batch, 1, TEXT_BYTES):
+                for one, ids in zip(piece.column(0).to_pylist(), encoder.column(piece.column(1))):
+                    keys.append(one)
+                    texts.append(ids + end)
+                    size += len(texts[-1]) // ID_BYTES
+                    if size >= block_ids:
+                        yield block()
+                        keys, texts, before, size = [], [], before + size, 0
         if texts:
             yield block()
 

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -36,6 +37,24 @@ def test_cached_words_give_the_library_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+@pytest.mark.parametrize("name", [BYTE, WORD])
+def test_columns_give_the_library_ids(name):
+    library, encoder = Tokenizer.from_file(tokenizer_path(name)), id_encoder(tokenizer_path(name))
+    letters = " ".join(f"a{c} {c}b." for c in map(chr, range(0x30000)) if c.isalpha())
+    texts = [None, "", " ", "one", *made_up_texts(), letters]
+    column = pa.array(["left out", *texts])[1:]
+    for text, ids in zip(texts, encoder.column(column), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, ascii(text)[:99]
+    assert list(encoder.column(column[:0])) == []
+
+
+def test_columns_encode_each_run_of_letters_once(monkeypatch):
+    encoder, runs = id_encoder.__wrapped__(tokenizer_path(BYTE)), []
+    monkeypatch.setattr(encoder, "of_runs", lambda new, of_runs=encoder.of_runs: runs.extend(new) or of_runs(new))
+    list(encoder.column(pa.array(["The river, the bridge", "A river! the river. bridge"])))
+    assert sorted(runs) == ["bridge", "river", "the"]
+
+
 def test_letters_that_normalization_splits():
     # Made-up lines: each first word holds a letter that becomes letter and mark.
     lines = [f" a{letter}b{end} hello world" for letter in "\u0958\u095f\u09dc\u0a33\u0f43\ufb1d\ufb4e" for end in ("", ",")]
